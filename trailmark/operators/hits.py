@@ -97,6 +97,8 @@ def ordered_hits(hits: DataFrame) -> DataFrame:
     identical and their positions interchangeable. The position is assigned
     by a distributed sort, never by a single-task window.
     """
+    if "received_at" not in hits.columns:
+        hits = hits.withColumn("received_at", F.lit(None).cast("timestamp"))
     h = hits.select(*ORDERED_HIT_COLUMNS)
     rest = [c for c in ORDERED_HIT_COLUMNS if c not in ("session_id", "hitNumber", "pagePath_clean", "received_at")]
     ordered = with_position(h, display_order(rest))
