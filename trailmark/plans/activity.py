@@ -201,7 +201,7 @@ def revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
 REVENUE_BY_CHANNEL_SQL = (
     "WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fullVisitorId, visitId "
     "ORDER BY exported_at DESC) AS rn FROM visit_totals) WHERE rn = 1) "
-    "SELECT channel_group, count(*) AS sessions, CAST(count_if(transactions > 0) AS BIGINT) AS converting_sessions, "
+    "SELECT channel_group, count(*) AS sessions, count(*) FILTER (WHERE transactions > 0) AS converting_sessions, "
     "CAST(sum(coalesce(transactions, 0)) AS BIGINT) AS transactions, sum(coalesce(revenue_usd, 0.0)) AS revenue_usd, "
     "sum(coalesce(revenue_usd, 0.0)) / count(*) AS revenue_per_session FROM c GROUP BY channel_group"
 )
