@@ -9,7 +9,7 @@ from trailmark.functions.ordering import hit_order_key
 from trailmark.schema import DEPTH_GROUPS, SESSION_METRIC_COLUMNS
 
 
-def _first_non_null(c: str) -> Column:
+def first_non_null(c: str) -> Column:
     """Value of `c` at the first hit in hit order where it is non-null.
 
     `min_by` ignores rows whose ordering key is null, so nulling the key where
@@ -33,8 +33,8 @@ def session_measures() -> list[Column]:
         F.count_if(F.col("isExit")).alias("exit_count"),
         F.max("transactions").alias("transactions"),
         F.max("hit_time_seconds").alias("session_duration"),
-        _first_non_null("device_category").alias("device"),
-        _first_non_null("channel_group").alias("channel"),
+        first_non_null("device_category").alias("device"),
+        first_non_null("channel_group").alias("channel"),
         _first("is_new_visitor").alias("new_user"),
     ]
 
