@@ -22,23 +22,26 @@ def transition_runs(steps: DataFrame) -> DataFrame:
     """Weighted transitions: (session_id, from_page, to_page, weight, first_step).
 
     Each row stands for `weight` consecutive transitions of one session, the
-    first of them at step `first_step`.
+    first of them at step `first_step`. Both kinds of rows (the self-repeats
+    of a run and the move to the next key) come from one pass over the steps.
     """
-    self_runs = steps.where(F.col("weight") >= 2).select(
-        "session_id",
-        F.col("pagePath_clean").alias("from_page"),
-        F.col("pagePath_clean").alias("to_page"),
-        (F.col("weight") - 1).alias("weight"),
-        F.col("start").alias("first_step"),
+    page = F.col("pagePath_clean")
+    repeats = F.when(
+        F.col("weight") >= 2,
+        F.struct(page.alias("to_page"), (F.col("weight") - 1).alias("weight"), F.col("start").alias("first_step")),
     )
-    to_next = steps.where("has_next").select(
-        "session_id",
-        F.col("pagePath_clean").alias("from_page"),
-        F.col("next_page").alias("to_page"),
-        F.lit(1).cast("long").alias("weight"),
-        (F.col("start") + F.col("weight") - 1).alias("first_step"),
+    move = F.when(
+        F.col("has_next"),
+        F.struct(
+            F.col("next_page").alias("to_page"),
+            F.lit(1).cast("long").alias("weight"),
+            (F.col("start") + F.col("weight") - 1).alias("first_step"),
+        ),
+    )
+    runs = steps.select("session_id", page.alias("from_page"), F.explode(F.array(repeats, move)).alias("r"))
+    return runs.where(F.col("r").isNotNull()).select(
+        "session_id", "from_page", "r.to_page", "r.weight", "r.first_step"
     )
-    return self_runs.unionByName(to_next)
 
 
 def page_transitions(hits: DataFrame) -> DataFrame:
