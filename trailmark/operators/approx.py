@@ -1,6 +1,9 @@
 """Approximate reports: sketches that bound memory per group and combine map-side.
 
-* Distinct counts use HyperLogLog++ (`approx_count_distinct`).
+* Distinct counts use HLL sketches (`hll_sketch_agg`), which keep exact
+  coupon lists while a group is small and switch to about 0.8 % standard
+  error (lgK = 14) when it grows; the sketches merge, so daily sketches can
+  also be kept and unioned into weekly or monthly counts.
 * Quantiles use Spark's mergeable quantile summaries (`percentile_approx`),
   whose rank error is at most 1/accuracy of the group size.
 * Heavy pages come from the frequent-items sketch (`DataFrame.stat.freqItems`),
@@ -16,11 +19,14 @@ from pyspark.sql import functions as F
 from trailmark.functions.cleaning import utc_date
 
 
-def approx_daily_visitors(hits: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_visitors(hits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct visitors and sessions per UTC day of the session start."""
-    return hits.groupBy(utc_date("visit_start_time").alias("day")).agg(
-        F.approx_count_distinct("fullVisitorId", rsd).alias("visitors"),
-        F.approx_count_distinct("session_id", rsd).alias("sessions"),
+    sketches = hits.groupBy(utc_date("visit_start_time").alias("day")).agg(
+        F.hll_sketch_agg("fullVisitorId", lg_config_k).alias("v"),
+        F.hll_sketch_agg("session_id", lg_config_k).alias("s"),
+    )
+    return sketches.select(
+        "day", F.hll_sketch_estimate("v").alias("visitors"), F.hll_sketch_estimate("s").alias("sessions")
     )
 
 
