@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.operators import hits as hit_ops, totals, traffic, visitors
-from trailmark.plans.common_sql import CLEAN_HITS_CTE, SESSIONS_CTE, with_ctes
+from trailmark.operators import hits as hit_ops, quality, totals, traffic, visitors
+from trailmark.plans.common_sql import CLEAN_HITS_CTE, HIT_ORDER_SQL, SESSIONS_CTE, with_ctes
 from trailmark.plans.reports import load_hits
 from trailmark.sources.tables import read_visit_totals, read_web_hits
 
@@ -205,3 +205,37 @@ REVENUE_BY_CHANNEL_SQL = (
     "CAST(sum(coalesce(transactions, 0)) AS BIGINT) AS transactions, sum(coalesce(revenue_usd, 0.0)) AS revenue_usd, "
     "sum(coalesce(revenue_usd, 0.0)) / count(*) AS revenue_per_session FROM c GROUP BY channel_group"
 )
+
+
+# --- data quality ------------------------------------------------------------
+
+
+def hit_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions whose hit numbers skip values, repeat or are missing."""
+    return quality.hit_sequence_gaps(load_hits(spark, folder))
+
+
+HIT_SEQUENCE_GAPS_SQL = with_ctes(
+    CLEAN_HITS_CTE,
+    ", pn AS (SELECT session_id, hitNumber, count(*) AS n FROM hits GROUP BY ALL), "
+    "s AS (SELECT session_id, CAST(sum(n) AS BIGINT) AS hits, count(hitNumber) AS distinct_numbers, "
+    "min(hitNumber) AS min_number, max(hitNumber) AS max_number, "
+    "CAST(coalesce(max(hitNumber) - min(hitNumber) + 1 - count(hitNumber), 0) AS BIGINT) AS missing_numbers, "
+    "CAST(sum(CASE WHEN hitNumber IS NOT NULL THEN n - 1 ELSE 0 END) AS BIGINT) AS repeated_hits, "
+    "CAST(sum(CASE WHEN hitNumber IS NULL THEN n ELSE 0 END) AS BIGINT) AS unnumbered_hits FROM pn GROUP BY session_id) "
+    "SELECT * FROM s WHERE missing_numbers > 0 OR repeated_hits > 0 OR unnumbered_hits > 0",
+)
+
+
+def exit_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions by number of exit flags and whether their last hit carries one."""
+    return quality.exit_flag_audit(load_hits(spark, folder))
+
+
+EXIT_FLAG_AUDIT_SQL = with_ctes(
+    CLEAN_HITS_CTE,
+    f", s AS (SELECT session_id, count_if(isExit) AS exits, "
+    f"last(isExit ORDER BY {HIT_ORDER_SQL}, isExit) AS last_flagged FROM hits GROUP BY session_id) "
+    "SELECT CASE WHEN exits >= 2 THEN '2+' ELSE CAST(exits AS VARCHAR) END AS exit_flags, count(*) AS sessions, "
+    "count(*) FILTER (WHERE last_flagged) AS last_hit_flagged FROM s GROUP BY 1",
+)

@@ -468,6 +468,35 @@ def checkout_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.checkout_funnel(load_hits(spark, folder))
 
 
+def _funnel_sql() -> str:
+    # Hit order as two parts: a number (missing numbers after all others) and the page.
+    key = "CASE WHEN hitNumber IS NULL THEN 9223372036854775807 ELSE hitNumber END"
+    ctes = [f", f AS (SELECT session_id, pagePath_clean AS p, {key} AS k1 FROM hits)"]
+    for i, page in enumerate(journeys.CHECKOUT_STEPS, start=1):
+        if i == 1:
+            ctes.append(
+                f"s1 AS (SELECT session_id, arg_min(k1, (k1, p)) AS k1, arg_min(p, (k1, p)) AS p FROM f "
+                f"WHERE p = '{page}' GROUP BY session_id)"
+            )
+        else:
+            ctes.append(
+                f"s{i} AS (SELECT f.session_id, arg_min(f.k1, (f.k1, f.p)) AS k1, arg_min(f.p, (f.k1, f.p)) AS p "
+                f"FROM f JOIN s{i - 1} s USING (session_id) WHERE f.p = '{page}' "
+                f"AND (f.k1 > s.k1 OR (f.k1 = s.k1 AND f.p > s.p)) GROUP BY f.session_id)"
+            )
+    counts = ", ".join(f"(SELECT count(*) FROM s{i}) AS c{i}" for i in range(1, len(journeys.CHECKOUT_STEPS) + 1))
+    ctes.append(f"c AS (SELECT (SELECT count(DISTINCT session_id) FROM hits) AS c0, {counts})")
+    rows = " UNION ALL ".join(
+        f"SELECT {i} AS step, '{page}' AS page, c{i} AS sessions, CASE WHEN c{i - 1} > 0 THEN c{i} / c{i - 1} END "
+        f"AS share_of_previous FROM c"
+        for i, page in enumerate(journeys.CHECKOUT_STEPS, start=1)
+    )
+    return with_ctes(CLEAN_HITS_CTE, ", ".join(ctes) + " " + rows)
+
+
+CHECKOUT_FUNNEL_SQL = _funnel_sql()
+
+
 # --- pages ----------------------------------------------------------------
 
 
