@@ -8,12 +8,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that the jobs are tuned for. Adaptive execution coalesces small
-# shuffles, splits skewed join partitions and re-plans joins at runtime.
+# shuffles down to the advisory size, splits skewed join partitions and
+# re-plans joins at runtime, so one setting serves small and very large
+# inputs. Stream state lives in RocksDB rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
