@@ -32,6 +32,7 @@ from trailmark.functions.cleaning import utc_date
 from trailmark.operators.hits import clean_hits
 from trailmark.operators.session_state import STATE_COLUMNS, finalize, merge_states, partial_state
 from trailmark.plans.export import run_folder
+from trailmark.plans.reports import SESSION_METRICS_BUILD_SQL
 from trailmark.sources.tables import read_web_hits
 
 
@@ -150,3 +151,7 @@ def incremental_session_refresh(spark: SparkSession, folder: str, work_dir: str
     work_dir = work_dir or run_folder(spark, "incremental_session_refresh", folder)
     hits = clean_hits(read_web_hits(spark, folder))
     return SessionRefresh(spark, work_dir).run(hits)
+
+
+# After the last batch the table equals the session metrics over all hits.
+INCREMENTAL_SESSION_REFRESH_SQL = SESSION_METRICS_BUILD_SQL
