@@ -71,3 +71,19 @@ def test_results_do_not_depend_on_partitioning(hits):
     a = journeys.top_transitions(journeys.transition_counts(hits))
     b = journeys.top_transitions(journeys.transition_counts(hits.repartition(13, "pagePath_clean")))
     assert rows_of(a) == rows_of(b)
+
+
+@pytest.mark.parametrize("block", [1, 2, 3, 65536])
+def test_blocked_expansion_equals_window_lead(hits, block):
+    got = rows_of(journeys.page_transitions(hits, block=block))
+    assert same_rows(got, rows_of(_plain_pairs(hits)))
+
+
+def test_hot_run_is_expanded_in_blocks(spark):
+    # One session repeats one hit key 1,000 times between two other pages.
+    rows = [("s", 1, "/a"), *[("s", 2, "/hot")] * 1000, ("s", 3, "/b"), ("t", None, None), ("t", 1, "/a")]
+    hits = spark.createDataFrame(rows, "session_id string, hitNumber long, pagePath_clean string")
+    got = rows_of(journeys.page_transitions(hits, block=7))
+    want = [("s", 1, "/a", "/hot")] + [("s", i, "/hot", "/hot") for i in range(2, 1001)]
+    want += [("s", 1001, "/hot", "/b"), ("t", 1, "/a", None)]
+    assert same_rows(got, want)

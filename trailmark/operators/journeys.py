@@ -44,13 +44,41 @@ def transition_runs(steps: DataFrame) -> DataFrame:
     )
 
 
-def page_transitions(hits: DataFrame) -> DataFrame:
-    """Consecutive page pairs within each session, steps from 1; n hits give n-1 rows."""
-    runs = transition_runs(session_steps(hits))
-    step = F.explode(F.sequence(F.col("first_step"), F.col("first_step") + F.col("weight") - 1)).alias("step")
+# Most steps one row of a transition run may expand into within one task.
+EXPAND_BLOCK = 65536
+
+
+def _expand(runs: DataFrame, lo: str, hi: str) -> DataFrame:
+    step = F.explode(F.sequence(F.col(lo), F.col(hi))).alias("step")
     return runs.select("session_id", step, "from_page", "to_page")
 
 
+def page_transitions(hits: DataFrame, block: int = EXPAND_BLOCK) -> DataFrame:
+    """Consecutive page pairs within each session, steps from 1; n hits give n-1 rows.
+
+    A run of identical keys stands for many self-transitions. Runs of up to
+    `block` steps are expanded where they are; longer runs are first cut into
+    blocks of `block` steps, which a small shuffle spreads over tasks before
+    each block is expanded, so no task builds or emits a whole hot run.
+    """
+    runs = transition_runs(session_steps(hits)).withColumn("last_step", F.col("first_step") + F.col("weight") - 1)
+    short = _expand(runs.where(F.col("weight") <= block), "first_step", "last_step")
+    n_blocks = F.floor((F.col("weight") - 1) / F.lit(block)).cast("long")
+    blocks = (
+        runs.where(F.col("weight") > block)
+        .select("session_id", "from_page", "to_page", "first_step", "last_step", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks)).alias("b"))
+        .repartition("session_id", "first_step", "b")
+        .select(
+            "session_id",
+            "from_page",
+            "to_page",
+            (F.col("first_step") + F.col("b") * F.lit(block)).alias("lo"),
+            F.least(F.col("last_step"), F.col("first_step") + (F.col("b") + 1) * F.lit(block) - 1).alias("hi"),
+        )
+    )
+    return short.unionByName(_expand(blocks, "lo", "hi"))
+
+
 def transition_counts(hits: DataFrame) -> DataFrame:
     """Occurrences of each page pair with its first occurrence (session_id, step).
 
