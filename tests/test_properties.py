@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -86,9 +87,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_session_table_has_one_exchange(spark, data_root):
-    plan = _plan(reports.session_metrics_build(spark, os.path.join(data_root, "sf0.001")))
-    assert plan.count("Exchange") == 1
+def _hash_exchange_keys(plan: str) -> list[tuple[str, ...]]:
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", plan)
+    return [tuple(re.sub(r"#\d+L?", "", k).strip() for k in ks.split(",")[:-1]) for ks in keys]
+
+
+def test_session_table_shuffles_by_page_then_session(spark, data_root):
+    # Hits are shuffled once by (session, page), which spreads a hot session over
+    # tasks, and the pre-merged rows once by session; there is no other shuffle.
+    hits = hit_ops.clean_hits(spark.read.parquet(os.path.join(data_root, "sf0.001", "web_hits.parquet")))
+    plan = _plan(sess.session_metrics(hits))
+    assert sorted(_hash_exchange_keys(plan)) == [("session_id",), ("session_id", "pagePath_clean")]
+    assert plan.count("Exchange") == 2
 
 
 @pytest.mark.parametrize(

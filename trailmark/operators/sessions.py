@@ -29,7 +29,7 @@ def session_measures() -> list[Column]:
     """The per-session aggregates over cleaned hits, all partial-aggregation friendly."""
     return [
         F.count("pagePath_clean").alias("pages_viewed"),
-        F.size(F.collect_set("pagePath_clean")).cast("long").alias("unique_pages"),
+        F.count_distinct("pagePath_clean").alias("unique_pages"),
         F.count_if(F.col("isExit")).alias("exit_count"),
         F.max("transactions").alias("transactions"),
         F.max("hit_time_seconds").alias("session_duration"),
@@ -66,8 +66,9 @@ def session_metrics(hits: DataFrame) -> DataFrame:
 
     A single `groupBy('session_id')` with one exchange; every aggregate
     combines map-side, so a session with a huge number of hits is reduced
-    before the shuffle. `unique_pages` holds at most the distinct pages of a
-    session.
+    before the shuffle. `unique_pages` is a distinct count, which Spark
+    pre-aggregates per (session, page) under the same exchange, so no task
+    holds a session's pages in memory.
     """
     measures = hits.groupBy("session_id").agg(*session_measures())
     return session_flags(measures).select(*SESSION_METRIC_COLUMNS)

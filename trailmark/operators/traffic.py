@@ -18,7 +18,7 @@ def daily_site_kpis(hits: DataFrame) -> DataFrame:
         F.min("visit_start_time").alias("start"),
         F.max("fullVisitorId").alias("fullVisitorId"),
         F.count("pagePath_clean").alias("pages_viewed"),
-        F.size(F.collect_set("pagePath_clean")).alias("unique_pages"),
+        F.count_distinct("pagePath_clean").alias("unique_pages"),
         F.max("transactions").alias("transactions"),
     )
     per_session = per_session.select(
@@ -85,7 +85,7 @@ def pageview_sessions(hits: DataFrame) -> DataFrame:
     agg = hits.groupBy("session_id").agg(
         F.count_if(F.col("hit_type") == "PAGE").alias("page_hits"),
         F.count(page).alias("pages_viewed"),
-        F.size(F.collect_set(page)).cast("long").alias("unique_pages"),
+        F.count_distinct(page).alias("unique_pages"),
         F.max("transactions").alias("transactions"),
     )
     agg = agg.where(F.col("page_hits") > 0)

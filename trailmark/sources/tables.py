@@ -14,9 +14,24 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """`df`, spread round-robin over the cluster's cores if its scan has fewer splits.
+
+    A small table stored as one Parquet row group is read by one task, which
+    would then clean and pre-aggregate every row alone. Large inputs have far
+    more splits than cores and are returned as they are, so the extra shuffle
+    only ever moves small tables. Filters and column pruning still reach the
+    scan below the spread.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of the folder; columns and filters prune at the scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread_small_scan(spark, spark.read.parquet(table_path(folder, name)))
 
 
 def read_web_hits(spark: SparkSession, folder: str) -> DataFrame:
