@@ -66,7 +66,14 @@ def page_transitions(hits: DataFrame, block: int = EXPAND_BLOCK) -> DataFrame:
     n_blocks = F.floor((F.col("weight") - 1) / F.lit(block)).cast("long")
     blocks = (
         runs.where(F.col("weight") > block)
-        .select("session_id", "from_page", "to_page", "first_step", "last_step", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks)).alias("b"))
+        .select(
+            "session_id",
+            "from_page",
+            "to_page",
+            "first_step",
+            "last_step",
+            F.explode(F.sequence(F.lit(0).cast("long"), n_blocks)).alias("b"),
+        )
         .repartition("session_id", "first_step", "b")
         .select(
             "session_id",
@@ -237,3 +244,38 @@ def checkout_funnel(hits: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS) -> D
     out = one.selectExpr(f"stack({len(steps)}, {rows}) AS (step, page, sessions, divisor)")
     share = F.when(F.col("divisor") > 0, F.col("sessions") / F.col("divisor"))
     return out.select("step", "page", "sessions", share.cast("double").alias("share_of_previous"))
+
+
+def path_exit_attribution(hits: DataFrame) -> DataFrame:
+    """For each page pair, the sessions that contain it and the share of them that end with it.
+
+    A session ends with a pair when the pair is its last transition in hit
+    order, so a high `exit_share` marks a short journey after which visits
+    stop. Pairs with a missing page are left out; a session whose last pair
+    has one still counts among the sessions of its other pairs. Sessions per
+    pair is a distinct count and a session's last transition a `max_by` over
+    its weighted runs, both combined map-side, so neither a hot session nor a
+    hot pair is gathered in one task.
+    """
+    runs = transition_runs(session_steps(hits))
+    known = F.col("from_page").isNotNull() & F.col("to_page").isNotNull()
+    last_step = F.col("first_step") + F.col("weight") - 1
+    last = runs.groupBy("session_id").agg(F.max_by(F.struct("from_page", "to_page"), last_step).alias("p"))
+    ending = (
+        last.select("p.from_page", "p.to_page")
+        .where(known)
+        .groupBy("from_page", "to_page")
+        .agg(F.count(F.lit(1)).alias("sessions_ending"))
+    )
+    containing = runs.where(known).groupBy("from_page", "to_page").agg(
+        F.count_distinct("session_id").alias("sessions_with_pair")
+    )
+    out = containing.join(ending, ["from_page", "to_page"], "left")
+    n_end = F.coalesce(F.col("sessions_ending"), F.lit(0).cast("long"))
+    return out.select(
+        "from_page",
+        "to_page",
+        "sessions_with_pair",
+        n_end.alias("sessions_ending"),
+        (n_end / F.col("sessions_with_pair")).alias("exit_share"),
+    )

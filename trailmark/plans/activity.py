@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.operators import hits as hit_ops, quality, totals, traffic, visitors
-from trailmark.plans.common_sql import CLEAN_HITS_CTE, HIT_ORDER_SQL, SESSIONS_CTE, with_ctes
+from trailmark.operators import hits as hit_ops, journeys, quality, totals, traffic, visitors
+from trailmark.plans.common_sql import CLEAN_HITS_CTE, HIT_ORDER_SQL, PAIRS_CTE, SESSIONS_CTE, with_ctes
 from trailmark.plans.reports import load_hits
 from trailmark.sources.tables import read_visit_totals, read_web_hits
 
@@ -99,6 +99,44 @@ VISITOR_ACTIVITY_RANKING_SQL = with_ctes(
 )
 
 
+def channel_touch_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversions credited to the first and the last channel of each converting visitor's journey."""
+    return visitors.channel_touch_attribution(visitors.visitor_sessions(load_hits(spark, folder)))
+
+
+CHANNEL_TOUCH_ATTRIBUTION_SQL = with_ctes(
+    SESSIONS_CTE,
+    ", vs AS (SELECT session_id, max(fullVisitorId) AS v, min(visit_start_time) AS a FROM hits "
+    "WHERE fullVisitorId IS NOT NULL GROUP BY session_id), "
+    "j AS (SELECT v, a, session_id, channel, converted FROM vs JOIN sessions USING (session_id) "
+    "WHERE channel IS NOT NULL), "
+    "o AS (SELECT v, channel, converted, row_number() OVER (PARTITION BY v ORDER BY a, session_id) AS n FROM j), "
+    "fc AS (SELECT v, min(n) AS n FROM o WHERE converted GROUP BY v), "
+    "ft AS (SELECT o.channel, count(*) AS c FROM o JOIN fc USING (v) WHERE o.n = 1 GROUP BY o.channel), "
+    "lt AS (SELECT o.channel, count(*) AS c FROM o JOIN fc USING (v, n) GROUP BY o.channel), "
+    "ch AS (SELECT DISTINCT channel FROM j), "
+    "tot AS (SELECT count(*) AS t FROM fc) "
+    "SELECT ch.channel, coalesce(ft.c, 0) AS first_touch_conversions, coalesce(lt.c, 0) AS last_touch_conversions, "
+    "coalesce(ft.c, 0) / nullif(tot.t, 0) AS first_touch_share, coalesce(lt.c, 0) / nullif(tot.t, 0) AS last_touch_share "
+    "FROM ch, tot LEFT JOIN ft ON ft.channel = ch.channel LEFT JOIN lt ON lt.channel = ch.channel",
+)
+
+
+def path_exit_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page pair, the sessions containing it and the share of them that end with it."""
+    return journeys.path_exit_attribution(load_hits(spark, folder))
+
+
+PATH_EXIT_ATTRIBUTION_SQL = with_ctes(
+    PAIRS_CTE,
+    ", marked AS (SELECT *, step = max(step) OVER (PARTITION BY session_id) AS is_last FROM pairs) "
+    "SELECT from_page, to_page, count(DISTINCT session_id) AS sessions_with_pair, "
+    "count(DISTINCT session_id) FILTER (WHERE is_last) AS sessions_ending, "
+    "count(DISTINCT session_id) FILTER (WHERE is_last) / count(DISTINCT session_id) AS exit_share "
+    "FROM marked WHERE from_page IS NOT NULL AND to_page IS NOT NULL GROUP BY from_page, to_page",
+)
+
+
 # --- traffic --------------------------------------------------------------
 
 
