@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.operators.quantiles import exact_quantiles
+
 
 def conversion_by(sessions: DataFrame, dim: str) -> DataFrame:
     """Non-converted and converted session counts and the rate per non-null segment.
@@ -75,11 +77,17 @@ def conversion_cube(sessions: DataFrame) -> DataFrame:
 
 def converter_comparison(analysis: DataFrame) -> DataFrame:
     """Mean and exact median of path length and duration, by outcome."""
-    return analysis.groupBy("converted").agg(
+    means = analysis.groupBy("converted").agg(
         F.avg("path_length").alias("path_length_mean"),
-        F.median("path_length").cast("double").alias("path_length_median"),
         F.avg("session_duration").alias("session_duration_mean"),
-        F.median("session_duration").cast("double").alias("session_duration_median"),
+    )
+    medians = [
+        exact_quantiles(analysis, ["converted"], c, [0.5], names=[f"{c}_median"]).drop("n")
+        for c in ("path_length", "session_duration")
+    ]
+    out = means.join(medians[0], "converted", "left").join(medians[1], "converted", "left")
+    return out.select(
+        "converted", "path_length_mean", "path_length_median", "session_duration_mean", "session_duration_median"
     )
 
 
@@ -91,9 +99,7 @@ def path_length_box(analysis: DataFrame, whis: float = 1.5) -> DataFrame:
     outcome groups are joined back as a broadcast of at most two rows.
     """
     base = analysis.select("converted", F.col("path_length").cast("double").alias("v"))
-    q = base.groupBy("converted").agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")
-    ).select("converted", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    q = exact_quantiles(base, ["converted"], "v", [0.25, 0.5, 0.75], names=["q1", "median", "q3"]).drop("n")
     iqr = F.col("q3") - F.col("q1")
     lo_fence, hi_fence = F.col("q1") - whis * iqr, F.col("q3") + whis * iqr
     joined = base.join(F.broadcast(q), "converted")
@@ -120,12 +126,11 @@ def path_length_distribution(lengths: DataFrame) -> DataFrame:
 
 def duration_by_channel(sessions: DataFrame) -> DataFrame:
     """Sessions, mean and exact median duration per channel and outcome."""
-    return (
-        sessions.where(F.col("channel").isNotNull())
-        .groupBy("channel", "converted")
-        .agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.avg("session_duration").alias("mean_duration"),
-            F.median("session_duration").cast("double").alias("median_duration"),
-        )
+    known = sessions.where(F.col("channel").isNotNull())
+    keys = ["channel", "converted"]
+    stats = known.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("session_duration").alias("mean_duration"),
     )
+    medians = exact_quantiles(known, keys, "session_duration", [0.5], names=["median_duration"]).drop("n")
+    return stats.join(medians, keys, "left").select(*keys, "sessions", "mean_duration", "median_duration")
\ No newline at end of file

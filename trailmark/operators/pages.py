@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmark.functions.cleaning import page_label
 from trailmark.functions.ordering import hit_order_key
+from trailmark.operators.quantiles import exact_quantiles
 from trailmark.operators.sequence import session_steps
 from trailmark.operators.sessions import session_flags, session_measures
 
@@ -184,7 +185,7 @@ def time_on_page(hits: DataFrame) -> DataFrame:
 
     Hits tied in hit order are ordered by their time. Dwells are weighted, so
     a run of identical keys contributes its zero dwells without expanding it;
-    the median is an exact weighted percentile.
+    the median is an exact weighted quantile from a distributed sort.
     """
     steps = session_steps(hits.dropDuplicates(), extra=("hit_time_seconds",))
     steps = steps.where(F.col("pagePath_clean").isNotNull())
@@ -197,8 +198,11 @@ def time_on_page(hits: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("n"),
     )
     dwells = zero.unionByName(last).groupBy("pagePath_clean", "dwell").agg(F.sum("n").alias("n"))
-    return dwells.groupBy("pagePath_clean").agg(
+    stats = dwells.groupBy("pagePath_clean").agg(
         F.sum("n").alias("views_timed"),
         (F.sum(F.col("dwell") * F.col("n")) / F.sum("n")).cast("double").alias("mean_seconds"),
-        F.percentile("dwell", F.lit(0.5), F.col("n")).cast("double").alias("median_seconds"),
+    )
+    medians = exact_quantiles(dwells, ["pagePath_clean"], "dwell", [0.5], weight="n", names=["median_seconds"])
+    return stats.join(medians.drop("n"), "pagePath_clean", "left").select(
+        "pagePath_clean", "views_timed", "mean_seconds", "median_seconds"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.functions.ordering import hit_order_key
+from trailmark.operators.quantiles import exact_quantiles
 from trailmark.schema import DEPTH_GROUPS, SESSION_METRIC_COLUMNS
 
 
@@ -95,37 +96,32 @@ def depth_distribution(sessions: DataFrame) -> DataFrame:
 def describe_columns(df: DataFrame, columns: list[str], exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column, one row per column.
 
-    Quartiles interpolate linearly between closest ranks. With `exact=False`
-    they come from a mergeable sketch instead, which bounds memory per group.
+    Quartiles interpolate linearly between closest ranks; exact ones come from
+    a distributed sort, so no column's values are held in one task. With
+    `exact=False` they come from a mergeable sketch instead.
     """
     long = df.select(
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("v")) for c in columns])
         ).alias("m")
     ).select("m.metric", "m.v")
-    if exact:
-        q = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    else:
-        q = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).cast("array<double>")
-    stats = long.groupBy("metric").agg(
+    moments = [
         F.count("v").alias("count"),
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        q.alias("q"),
         F.max("v").alias("max"),
-    )
-    return stats.select(
-        "metric",
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
-        "max",
-    )
+    ]
+    quartiles = ["p25", "p50", "p75"]
+    if exact:
+        stats = long.groupBy("metric").agg(*moments)
+        q = exact_quantiles(long, ["metric"], "v", [0.25, 0.5, 0.75], names=quartiles).drop("n")
+        stats = stats.join(q, "metric", "left")
+    else:
+        q = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 10000).cast("array<double>")
+        stats = long.groupBy("metric").agg(*moments, q.alias("q"))
+        stats = stats.select("*", *[F.col("q")[i].alias(name) for i, name in enumerate(quartiles)])
+    return stats.select("metric", "count", "mean", "std", "min", *quartiles, "max")
 
 
 def session_summary(sessions: DataFrame, exact: bool = True) -> DataFrame:
