@@ -20,6 +20,7 @@ def values(spark):
         for _ in range(4000 if g == 0 else rnd.randint(1, 40)):
             rows.append((f"g{g}", rnd.choice([None, float(rnd.randint(0, 50)), rnd.random() * 100]), rnd.randint(1, 3)))
     rows.append(("only_null", None, 1))
+    rows += [(None, float(x), 1) for x in (5, 1, 3)]
     return spark.createDataFrame(rows, "g string, v double, w long").repartition(7)
 
 

@@ -46,14 +46,17 @@ def exact_quantiles(
     # One row per (partition, group): a group's rows before each partition.
     parts = tagged.groupBy("_pid", *groups).agg(F.sum("_n").alias("_pn"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [f"_k{i}" for i in range(len(groups))]
     parts = parts.select(
-        "_pid",
-        *groups,
+        F.col("_pid").alias("_ppid"),
+        *[F.col(g).alias(k) for g, k in zip(groups, keys)],
         F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_off"),
         F.sum("_pn").over(Window.partitionBy(*groups)).alias("_total"),
     )
     within = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = tagged.withColumn("_upto", F.sum("_n").over(within)).join(parts, ["_pid", *groups])
+    # Null group keys form a group of their own, so the keys match null-safely.
+    on = [F.col("_pid") == F.col("_ppid")] + [F.col(g).eqNullSafe(F.col(k)) for g, k in zip(groups, keys)]
+    ranked = tagged.withColumn("_upto", F.sum("_n").over(within)).join(parts, on).drop("_ppid", *keys)
     # Rows hold 0-based ranks [first, last]; keep only those holding a wanted rank.
     first = F.col("_off") + F.col("_upto") - F.col("_n")
     last = F.col("_off") + F.col("_upto") - 1
