@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import exact, simhash
+from trailmark.llm import exact, packing, quality_rules, secret_spans, simhash, subwords, warc
+from trailmark.session import work_folder
 from trailmark.sources.tables import table_path
 
 
@@ -27,3 +30,89 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def _vocabulary() -> str:
+    """The word-end BPE tokenizer file, from the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    encoded = subwords.encode_and_decode(_table(spark, folder, "documents"), _vocabulary())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4096 tokens."""
+    pieces = packing.pack_documents(spark, _table(spark, folder, "documents"), _vocabulary(), end_id=2)
+    return pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("token_bytes").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to a WARC archive and read back: payload size and digest, and what each revisit refers to."""
+    path = work_folder(spark, "web-archive")
+    warc.write_archive(spark, _table(spark, folder, "pages"), path)
+    captures = warc.assemble_captures(warc.read_records(spark, path).drop("payload"))
+
+    def note(name: str) -> Column:
+        return F.col("metadata.headers")[name].cast("long")
+
+    revisit = F.col("response.record_type") == "revisit"
+    return captures.select(
+        note("page-id").alias("page_id"),
+        F.when(revisit, note("payload-length")).otherwise(F.col("response.payload_bytes")).alias("payload_bytes"),
+        F.col("response.payload_digest").alias("payload_digest"),
+        F.col("response.record_type").alias("record_type"),
+        note("refers-to-page").alias("refers_to"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of every document, whether it fails the basic rules and whether the current policy keeps it."""
+    ledger = quality_rules.rule_ledger(_table(spark, folder, "documents"))
+    basic = F.lit(quality_rules.policy_mask(1))
+    return quality_rules.apply_policy(ledger, version=2).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        (F.col("failures").bitwiseAND(basic) != 0).alias("base_failed"),
+        "kept",
+    )
+
+
+def secret_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets lie in every document: counts by kind, all spans, and a digest of those with fixed patterns."""
+    found = secret_spans.find_secrets(_table(spark, folder, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    fixed = F.filter("spans", lambda s: s["kind"] != secret_spans.NAMED)
+    return found.select(
+        "doc_id",
+        count("assign").alias("n_assign"),
+        count("access").alias("n_access"),
+        count("hex").alias("n_hex"),
+        F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -44,7 +44,11 @@ def fingerprint_text(utf8: bytes, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """doc_id and the fingerprint of each whole text."""
-    return map_texts(docs, lambda: lambda utf8: (fingerprint_text(utf8, shingle_words),), "fingerprint long")
+
+    def convert(texts):
+        return ((fingerprint_text(utf8, shingle_words),) for utf8 in texts)
+
+    return map_texts(docs, lambda: convert, "fingerprint long")
 
 
 def block_masks(max_distance: int) -> list[int]:

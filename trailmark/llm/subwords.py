@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import gc
+import json
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
+from trailmark.llm.text import map_texts
+
 WORD_END = "</w>"
 
 
@@ -21,13 +27,11 @@ class WordTrieEncoder:
     looking up the states above it, and every word ends in a final symbol.
 
     Normalisation and splitting into pieces follow the tokenizer file. `render`
-    turns a word's ids into what is kept for it. At most `cached_words` results
-    are kept in a task; after that the cache starts anew.
+    turns a word's ids into what is kept for it. A task keeps the results of
+    about `cached_words` words (some 250 MB); after that it starts anew.
     """
 
-    def __init__(self, path: str, render: Callable[[list[int]], object], cached_words: int = 400_000):
-        import json
-
+    def __init__(self, path: str, render: Callable[[list[int]], object], cached_words: int = 1_000_000):
         self.library, self.render, self.cached_words = Tokenizer.from_file(path), render, cached_words
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
@@ -35,83 +39,114 @@ class WordTrieEncoder:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        self.longest = max(len(t.removesuffix(WORD_END)) for t in self.ids)
+        # Sizes of the tokens with the same final characters (up to three), longest first, within words and at word ends.
+        self.inner: dict[str, list[int]] = {}
+        self.final: dict[str, list[int]] = {}
+        for token in self.ids:
+            core, ending = self._parts(token)
+            sizes = (self.final if ending else self.inner).setdefault(core[-3:], [])
+            if len(core) not in sizes:
+                sizes.append(len(core))
+        for sizes in (*self.inner.values(), *self.final.values()):
+            sizes.sort(reverse=True)
         self.pairs: dict[tuple[str | None, str], bool] = {}
         self.words: dict[bytes, object] = {}
 
-    def learn(self, words: Iterable[bytes]) -> dict[bytes, object]:
+    def learn(self, words: set[bytes]) -> dict[bytes, object]:
         """Encode the words that are new; returns the results by word."""
         if len(self.words) > self.cached_words:
-            self.words, self.pairs = {}, {}
-        pieces = {w: self._pieces(w.decode()) for w in words if w not in self.words}
-        encoded = self._walk(self._trie(p for row in pieces.values() for p in row if p not in self.special))
-        for word, row in pieces.items():
-            ids = [i for p in row for i in ([self.special[p]] if p in self.special else encoded[p])]
-            self.words[word] = self.render(ids)
+            self.words = {}
+        gc.disable()  # a block makes many small lists, none in cycles; tracing them all would double the time
+        try:
+            pieces = self._pieces([w for w in words if w not in self.words])
+            encoded = self._walk(p for row in pieces.values() for p in row if p not in self.special)
+            for word, row in pieces.items():
+                self.words[word] = self.render(
+                    [i for p in row for i in ([self.special[p]] if p in self.special else encoded[p])]
+                )
+        finally:
+            gc.enable()
         return self.words
 
-    def _pieces(self, word: str) -> list[str]:
-        """The word's special tokens and, of the text between them, the pieces that BPE sees."""
-        out = []
-        for part in self.cut.split(word) if self.cut else [word]:
-            if part in self.special:
-                out.append(part)
-            elif part:
-                normal = self.library.normalizer.normalize_str(part)
-                out += [piece for piece, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
+    @staticmethod
+    def _parts(token: str) -> tuple[str, str]:
+        """A token's characters and its word end, if it has one."""
+        core = token.removesuffix(WORD_END) or token
+        return core, token[len(core) :]
+
+    def _pieces(self, words: list[bytes]) -> dict[bytes, list[str]]:
+        """For each word its special tokens and, of the text between them, the pieces that BPE sees."""
+        out: dict[bytes, list[str]] = {w: [] for w in words}
+        plain = []
+        for word, text in zip(words, (w.decode() for w in words)):
+            parts = self.cut.split(text) if self.cut and "<" in text else [text]
+            if len(parts) == 1 and text.split() == [text]:
+                plain.append((out[word], text))
+                continue
+            for part in parts:
+                out[word] += [part] if part in self.special else [p for p, _ in self._split(part)]
+        # Plain words are split together: a gap between two pieces is where the next word starts.
+        rows = iter(plain)
+        row, end = None, -1
+        for piece, (start, stop) in self._split(" ".join(text for _, text in plain)):
+            if start != end:
+                row = next(rows)[0]
+            row.append(piece)
+            end = stop
         return out
 
-    @staticmethod
-    def _trie(pieces: Iterable[str]) -> dict:
-        """Nested dicts by character; key "" marks the end of a piece."""
-        root: dict = {}
-        for piece in pieces:
-            node = root
-            for c in piece:
-                node = node.setdefault(c, {})
-            node[""] = None
-        return root
-
-    def _walk(self, trie: dict) -> dict[str, list[int]]:
-        """The ids of every piece in the trie."""
+    def _split(self, text: str) -> list[tuple[str, tuple[int, int]]]:
+        return self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+
+    def _walk(self, pieces: Iterable[str]) -> dict[str, list[int]]:
+        """The ids of every piece, visiting their trie depth first.
+
+        Sorted pieces are the trie's branches in depth-first order; what a piece
+        has in common with the one before it is the path that both share.
+        `last[i]` is the last token of the current path's first i characters.
+        """
         out: dict[str, list[int]] = {}
-        path: list[str] = []
         last: list[str | None] = [None]
-        todo = [(0, c, node) for c, node in trie.items()]
-        while todo:
-            depth, c, node = todo.pop()
-            del path[depth:], last[depth + 1 :]
-            path.append(c)
-            text = "".join(path[-self.longest :])
-            if "" in node:
-                tokens = [self._last(text, depth + 1, last, WORD_END)]
-                at = depth + 1 - len(tokens[0]) + len(WORD_END)
-                while at:
-                    tokens.append(last[at])
-                    at -= len(last[at])
-                out["".join(path)] = [self.ids[t] for t in reversed(tokens)]
-            if len(node) > ("" in node):
-                last.append(self._last(text, depth + 1, last, ""))
-                todo += [(depth + 1, k, child) for k, child in node.items() if k]
+        before = ""
+        for piece in sorted(set(pieces)):
+            shared = 0
+            for x, y in zip(before, piece):
+                if x != y:
+                    break
+                shared += 1
+            del last[shared + 1 :]
+            for end in range(len(last), len(piece)):
+                last.append(self._last(piece[:end], last, self.inner, ""))
+            token = self._last(piece, last, self.final, WORD_END)
+            ids = [self.ids[token]]
+            at = len(piece) - len(token) + len(WORD_END)
+            while at:
+                token = last[at]
+                ids.append(self.ids[token])
+                at -= len(token)
+            ids.reverse()
+            out[piece] = ids
+            before = piece
         return out
 
-    def _last(self, text: str, depth: int, last: list[str | None], ending: str) -> str:
-        """The last token of the prefix of `depth` characters, of which `text` holds the final ones."""
-        for size in range(len(text), 0, -1):
-            token = text[-size:] + ending
-            if token in self.ids:
-                pair = (last[depth - size], token)
-                fits = self.pairs.get(pair)
-                if fits is None:
-                    fits = self.pairs[pair] = self._merged(*pair) == [t for t in pair if t]
-                if fits:
-                    return token
-        raise ValueError(f"no token ends the text {text!r}")
+    def _last(self, path: str, last: list[str | None], sizes: dict[str, list[int]], ending: str) -> str:
+        """The last token of the prefix `path`, given the last tokens of the shorter ones."""
+        length = len(path)
+        for alike in (3, 2, 1) if length > 2 else range(length, 0, -1):
+            for size in sizes.get(path[-alike:], ()):
+                if size <= length and (token := path[-size:] + ending) in self.ids:
+                    pair = (last[length - size], token)
+                    fits = self.pairs.get(pair)
+                    if fits is None:
+                        fits = self.pairs[pair] = self._merged(*pair) == [t for t in pair if t]
+                    if fits:
+                        return token
+        raise ValueError(f"no token ends {path!r}")
 
     def _merged(self, before: str | None, token: str) -> list[str]:
         """The tokens of the two joined strings, by merging the best-ranked pair until none is left."""
-        ending = WORD_END if token.endswith(WORD_END) and token != WORD_END else ""
-        row = [*(before or ""), *token.removesuffix(ending)]
+        core, ending = self._parts(token)
+        row = [*(before or ""), *core]
         row[-1] += ending
         while len(row) > 1:
             rank, i = min((self.ranks.get(pair, 1 << 30), i) for i, pair in enumerate(zip(row, row[1:])))
@@ -126,10 +161,35 @@ class WordTrieEncoder:
         return [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
 
-def encoded_words(encoder: WordTrieEncoder, utf8: bytes) -> list:
-    """What the encoder keeps for each word of a text, in order."""
-    words = utf8.split()
-    known = encoder.words
-    if not known.keys() >= (distinct := set(words)):
-        known = encoder.learn(distinct)
-    return [known[w] for w in words]
+def encode_texts(encoder: WordTrieEncoder, texts: list[bytes], block: int = 500) -> Iterator[list]:
+    """What the encoder keeps for each word, text by text; new words are learnt for `block` texts at a time."""
+    for i in range(0, len(texts), block):
+        rows = [utf8.split() for utf8 in texts[i : i + block]]
+        known = encoder.learn(set().union(*rows))
+        for words in rows:
+            yield [known[w] for w in words]
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, the token ids of each whole text and the text they decode to.
+
+    Ids equal those of the tokenizers library without added special tokens;
+    special tokens written out in a text keep their ids. Decoding joins the
+    tokens' texts with spaces, as the library does for a vocabulary without a
+    decoder. An empty or missing text has no ids. `vocabulary` is a tokenizer
+    file that every executor can open.
+    """
+
+    def start():
+        encoder = WordTrieEncoder(vocabulary, list)
+        texts = encoder.token_texts()
+        encoder.render = lambda ids: (np.array(ids, "<u4").tobytes(), " ".join(texts[i] for i in ids))
+
+        def convert(batch):
+            for words in encode_texts(encoder, batch):
+                ids = np.frombuffer(b"".join(w[0] for w in words), "<u4")
+                yield ids, " ".join(w[1] for w in words if w[0])
+
+        return convert
+
+    return map_texts(docs, start, "ids array<int>, decoded string")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,15 +24,16 @@ def text_of(column: str = "text") -> Column:
 
 def map_texts(
     docs: DataFrame,
-    start: Callable[[], Callable[[bytes], tuple]],
+    start: Callable[[], Callable[[list[bytes]], Iterable[tuple]]],
     fields: str,
     keep: Sequence[str] = ("doc_id",),
     text: str = "text",
 ) -> DataFrame:
     """The `keep` columns and, for each document, what a function of its whole text returns.
 
-    `start()` runs once in each task and returns the function from UTF-8 bytes
-    to one tuple of `fields` (a DDL schema). A missing text is the empty text.
+    `start()` runs once in each task and returns a function from a list of
+    texts, as UTF-8 bytes, to one tuple of `fields` (a DDL schema) for each. A
+    missing text is the empty text.
     Columns other than `keep` and the text never leave the scan.
     """
     source = docs.select(*keep, text_of(text).cast("binary").alias("utf8"))
@@ -43,7 +44,7 @@ def map_texts(
     def run(batches):
         convert = start()
         for batch in batches:
-            made = [convert(data) for data in batch.column(first).to_pylist()]
+            made = list(convert(batch.column(first).to_pylist()))
             columns = zip(*made) if made else [()] * (len(arrow) - first)
             new = [pa.array(list(c), f.type) for c, f in zip(columns, list(arrow)[first:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:first], *new], names=arrow.names)
