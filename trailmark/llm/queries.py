@@ -32,14 +32,14 @@ def exact_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _vocabulary() -> str:
+def word_vocabulary() -> str:
     """The word-end BPE tokenizer file, from the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    encoded = subwords.encode_and_decode(_table(spark, folder, "documents"), _vocabulary())
+    encoded = subwords.encode_and_decode(_table(spark, folder, "documents"), word_vocabulary())
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -50,7 +50,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 4096 tokens."""
-    pieces = packing.pack_documents(spark, _table(spark, folder, "documents"), _vocabulary(), end_id=2)
+    pieces = packing.pack_documents(spark, _table(spark, folder, "documents"), word_vocabulary(), end_id=2)
     return pieces.select(
         "doc_id",
         "start",
@@ -116,3 +116,9 @@ def secret_locations(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def language_model_scores(spark, folder): ...
+def document_languages(spark, folder): ...
+def page_languages(spark, folder): ...
+def toxicity_scores(spark, folder): ...
