@@ -37,20 +37,19 @@ def build_session(master: str | None = None, app_name: str = "trailmark", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from `spark.checkpoint.dir`.
+    """The cluster's shared folder, as `spark.checkpoint.dir` names it.
 
-    Jobs that cut lineage or keep state write below it. It must be set on the
-    session: a machine-local folder is no place for state on a cluster.
+    Jobs that keep state or write intermediate tables do so below it, so the
+    next application finds them again. A session that names no folder but has
+    had one set on its context uses that one. A machine-local folder is no
+    place for state on a cluster, so there is no default.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            spark.sparkContext.setCheckpointDir(d)
-            d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stateful jobs")
-    return d
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, job: str, folder: str | None = None) -> str:
