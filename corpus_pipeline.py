@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailmark.llm import exact, packing, queries, secret_spans, simhash
+from trailmark.llm import exact, languages, packing, queries, secret_spans, simhash
 from trailmark.llm.text import written
 from trailmark.sources.tables import table_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose language can be told."""
-    return docs
+    return languages.drop_unknown_languages(spark, docs)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

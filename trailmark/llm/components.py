@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.hot_keys import join_facts
 from trailmark.llm.text import written
 
 
-def _star(spark: SparkSession, pairs: DataFrame, keep) -> DataFrame:
+def _star(spark: SparkSession, pairs: DataFrame, keep: Column, total: int) -> DataFrame:
     """Link to the smallest neighbour of each node (or the node itself) those of its neighbours that `keep` selects."""
     least = pairs.groupBy("node").agg(
         F.least("node", F.min("other")).alias("root"), F.count("*").alias("degree")
     )
-    linked = join_facts(pairs.where(keep), least, "node", "degree")
+    linked = join_facts(pairs.where(keep), least, "node", "degree", total)
     stars = linked.select(F.col("other").alias("node"), F.col("root").alias("other"))
     own = least.select("node", F.col("root").alias("other"))
     return written(spark, stars.union(own).where("node != other").distinct(), "component-links")
@@ -37,5 +37,5 @@ def connected_components(spark: SparkSession, links: DataFrame) -> DataFrame:
             return current.select("node", F.col("other").alias("root"))
         before = state
         both = current.union(current.select("other", "node"))
-        larger = _star(spark, both, F.col("other") > F.col("node"))
-        current = _star(spark, larger, F.lit(True))
+        larger = _star(spark, both, F.col("other") > F.col("node"), 2 * state[0])
+        current = _star(spark, larger, F.lit(True), state[0])

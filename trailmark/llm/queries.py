@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import exact, packing, quality_rules, secret_spans, simhash, subwords, warc
+from trailmark.llm import exact, languages, ngram_scores, packing, quality_rules, secret_spans, simhash, subwords, toxicity, warc
 from trailmark.session import work_folder
 from trailmark.sources.tables import table_path
 
@@ -118,7 +118,46 @@ def secret_locations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark, folder): ...
-def document_languages(spark, folder): ...
-def page_languages(spark, folder): ...
-def toxicity_scores(spark, folder): ...
+def _remainder(modulus: int) -> Column:
+    """A fixed number below `modulus` for each doc_id; 0 without one."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a tenth of the documents is held out from what the model learns."""
+    held_out = _remainder(10) == 0
+    scores = ngram_scores.score_texts(spark, _table(spark, folder, "documents"), training=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, how certain it is, and whether the document stays."""
+    return languages.identify_documents(spark, _table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page from its text, markup, address and host; the model is fitted on documents."""
+    labelled = _table(spark, folder, "documents").select("doc_id", "text", F.col("lang").alias("language"))
+    known, likelihoods = languages.fit_trigrams(spark, labelled)
+    in_path = F.regexp_extract("url", r"^\w+://[^/]+/([a-z]{2})(?:[/?#]|$)", 1)
+    in_host = F.regexp_extract("url", r"^\w+://[^/:?#]+\.([a-z]{2})(?:[:/?#]|$)", 1)
+    pages = _table(spark, folder, "pages").select(
+        "page_id",
+        F.regexp_replace("html", r"(?is)<(script|style)\b.*?</\1>|<[^>]*>", " ").alias("text"),
+        F.lower(F.regexp_extract("html", r"(?i)<html[^>]*?\blang=[\"']?([a-z]+)", 1)).alias("declared"),
+        F.when(in_path != "", in_path).otherwise(in_host).alias("suffix"),
+        F.lower(F.regexp_extract("url", r"^\w+://([^/:?#]+)", 1)).alias("host"),
+    )
+    return languages.identify(spark, pages, known, likelihoods, key="page_id")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents is held out from what the grammar learns."""
+    held_out = _remainder(5) == 0
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scores = toxicity.score_toxicity(spark, documents, labels, training=~held_out)
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.components import connected_components
 from trailmark.llm.hot_keys import join_facts
-from trailmark.llm.text import map_texts, written
+from trailmark.llm.text import map_texts, without_ids, written
 
 SEED = 42
 # Fingerprints in blocks of up to this size are compared in pairs; fuller blocks
@@ -138,5 +138,4 @@ def drop_near_copies(
     Documents without a doc_id stay.
     """
     groups = near_duplicates(spark, docs, shingle_words, max_distance)
-    gone = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(spark, docs, groups.where("doc_id != component_id").select("doc_id"), "near-copies")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -61,3 +62,21 @@ def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = work_folder(spark, job)
     df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# Ids up to this number (8 MB) are broadcast; beyond it both sides are shuffled.
+BROADCAST_IDS = 1_000_000
+
+
+def without_ids(spark: SparkSession, docs: DataFrame, gone: DataFrame, job: str) -> DataFrame:
+    """`docs` without those whose doc_id is in `gone` (one column, doc_id). Documents without a doc_id stay."""
+    ids = written(spark, gone.where("doc_id IS NOT NULL").distinct(), job)
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
+def hashed_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:
+    """About `size` of the rows, or all if there are fewer, chosen by a hash of their key."""
+    share = min(1.0, size / max(rows.count(), 1))
+    return rows.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < F.lit(math.ceil(share * 1_000_000)))
