@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from trailmark.llm.subwords import WordTrieEncoder, encode_texts
+from trailmark.llm.subwords import encode_texts
 from trailmark.llm.text import text_of, written
 
 PIECE = pa.schema(
@@ -35,6 +37,34 @@ ID_BYTES = 4
 FAN_IN = 64
 
 
+class WordIds:
+    """Token ids of words by the tokenizers library, as bytes; about `cached_words` of them are kept."""
+
+    def __init__(self, path: str, cached_words: int = 1_000_000):
+        self.library, self.cached_words = Tokenizer.from_file(path), cached_words
+        self.library.no_truncation()
+        self.library.no_padding()
+        self.words: dict[bytes, bytes] = {}
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Encode the words that are new, all in one call; returns the results by word."""
+        if len(self.words) > self.cached_words:
+            self.words = {}
+        new = [w for w in words if w not in self.words]
+        if new:
+            encoding = self.library.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            ends = ID_BYTES * np.searchsorted(np.array(encoding.word_ids), np.arange(len(new)), side="right")
+            self.words.update(zip(new, (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist()))))
+        return self.words
+
+
+@lru_cache(maxsize=1)
+def worker_word_ids(path: str) -> WordIds:
+    """One instance serves all tasks of a Python worker."""
+    return WordIds(path)
+
+
 @dataclass
 class Window:
     """A sequence that is being filled: its pieces and the number of tokens in them."""
@@ -116,7 +146,7 @@ def pack_documents(
     """
 
     def pack_texts(batches):
-        encoder = WordTrieEncoder(vocabulary, lambda ids: np.array(ids, "<u4").tobytes())
+        encoder = worker_word_ids(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         packer = Packer(TaskContext.get().partitionId() << 32, size, open_windows)
 

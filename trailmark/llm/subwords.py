@@ -5,7 +5,9 @@ from __future__ import annotations
 import gc
 import json
 import re
-from collections.abc import Callable, Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,13 +28,13 @@ class WordTrieEncoder:
     trie; a depth-first walk gives each node the last token of its prefix,
     looking up the states above it, and every word ends in a final symbol.
 
-    Normalisation and splitting into pieces follow the tokenizer file. `render`
-    turns a word's ids into what is kept for it. A task keeps the results of
-    about `cached_words` words (some 250 MB); after that it starts anew.
+    Normalisation and splitting into pieces follow the tokenizer file. The
+    ids (little-endian unsigned 32-bit) of about `cached_words` words are kept
+    (some 200 MB); after that the cache of words starts anew.
     """
 
-    def __init__(self, path: str, render: Callable[[list[int]], object], cached_words: int = 1_000_000):
-        self.library, self.render, self.cached_words = Tokenizer.from_file(path), render, cached_words
+    def __init__(self, path: str, cached_words: int = 1_000_000):
+        self.library, self.cached_words = Tokenizer.from_file(path), cached_words
         with open(path, encoding="utf-8") as f:
             model = json.load(f)["model"]
         self.ranks = {tuple(pair): i for i, pair in enumerate(model["merges"])}
@@ -50,9 +52,10 @@ class WordTrieEncoder:
         for sizes in (*self.inner.values(), *self.final.values()):
             sizes.sort(reverse=True)
         self.pairs: dict[tuple[str | None, str], bool] = {}
-        self.words: dict[bytes, object] = {}
+        self.texts = {i: t for t, i in (self.ids | self.special).items()}
+        self.words: dict[bytes, bytes] = {}
 
-    def learn(self, words: set[bytes]) -> dict[bytes, object]:
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         """Encode the words that are new; returns the results by word."""
         if len(self.words) > self.cached_words:
             self.words = {}
@@ -61,9 +64,8 @@ class WordTrieEncoder:
             pieces = self._pieces([w for w in words if w not in self.words])
             encoded = self._walk(p for row in pieces.values() for p in row if p not in self.special)
             for word, row in pieces.items():
-                self.words[word] = self.render(
-                    [i for p in row for i in ([self.special[p]] if p in self.special else encoded[p])]
-                )
+                ids = [i for p in row for i in ([self.special[p]] if p in self.special else encoded[p])]
+                self.words[word] = array("I", ids).tobytes()
         finally:
             gc.enable()
         return self.words
@@ -155,13 +157,14 @@ class WordTrieEncoder:
             row[i : i + 2] = [row[i] + row[i + 1]]
         return row
 
-    def token_texts(self) -> list[str]:
-        """The text of each token, by id."""
-        by_id = {i: t for t, i in (self.ids | self.special).items()}
-        return [by_id.get(i, "") for i in range(max(by_id) + 1)]
 
+# One encoder serves all tasks of a Python worker, with what it has learnt so far.
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordTrieEncoder:
+    return WordTrieEncoder(path)
 
-def encode_texts(encoder: WordTrieEncoder, texts: list[bytes], block: int = 500) -> Iterator[list]:
+
+def encode_texts(encoder, texts: list[bytes], block: int = 500) -> Iterator[list]:
     """What the encoder keeps for each word, text by text; new words are learnt for `block` texts at a time."""
     for i in range(0, len(texts), block):
         rows = [utf8.split() for utf8 in texts[i : i + block]]
@@ -181,14 +184,12 @@ def encode_and_decode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
 
     def start():
-        encoder = WordTrieEncoder(vocabulary, list)
-        texts = encoder.token_texts()
-        encoder.render = lambda ids: (np.array(ids, "<u4").tobytes(), " ".join(texts[i] for i in ids))
+        encoder = worker_encoder(vocabulary)
 
         def convert(batch):
             for words in encode_texts(encoder, batch):
-                ids = np.frombuffer(b"".join(w[0] for w in words), "<u4")
-                yield ids, " ".join(w[1] for w in words if w[0])
+                ids = np.frombuffer(b"".join(words), "<u4")
+                yield ids, " ".join(map(encoder.texts.__getitem__, ids.tolist()))
 
         return convert
 
