@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of, same_rows
 from trailmark.functions.cleaning import utc_date
 from trailmark.operators import conversion, sessions as sess, totals
+from trailmark.operators.hits import clean_hits
 from trailmark.plans.incremental import SessionRefresh
 from trailmark.plans.reports import load_hits
 from trailmark.sources.tables import read_visit_totals, read_web_hits
@@ -93,3 +94,32 @@ def test_visit_totals_merge_is_order_and_batch_independent(spark, data_root):
     # Merging the same batch again changes nothing.
     current = totals.merge_exports(current, early)
     assert same_rows(rows_of(current), at_once)
+
+
+def test_session_refresh_takes_days_out_of_order_and_in_parts(spark, data_root, scratch_dir):
+    """Each delivery adds hits; the table always equals the metrics over all hits delivered so far."""
+    hits = load_hits(spark, os.path.join(data_root, "sf0.001"))
+    day = F.to_date("received_at")
+    first, second, third = [r[0] for r in hits.select(day.alias("d")).distinct().orderBy("d").limit(3).collect()]
+    early = F.hour("received_at") < 12
+    deliveries = [
+        (day == first) | (day == third),
+        (day == first) | (day == third) | ((day == second) & early),
+        day.isin(first, second, third),
+    ]
+    for delivered in deliveries:
+        received = hits.where(delivered)
+        table = SessionRefresh(spark, os.path.join(scratch_dir, "parts")).run(received)
+        assert same_rows(rows_of(table), rows_of(sess.session_metrics(received)))
+
+
+def test_late_hits_are_dropped_by_their_own_arrival(spark, folder, scratch_dir):
+    """The stream keeps exactly the hits that a batch filter keeps, however files fall into batches."""
+    landing = os.path.join(scratch_dir, "landing")
+    days = _arrival_days(spark, folder)
+    for day in days[:6]:
+        _land(spark, folder, landing, [day])
+    hits = hit_streams.on_time(spark.read.option("recursiveFileLookup", True).parquet(landing))
+    expected = clean_hits(hits).where("pagePath_clean IS NOT NULL").count()
+    got = hit_streams.streaming_late_hit_drop(spark, landing + "/*", os.path.join(scratch_dir, "late"), 2)
+    assert got.agg(F.sum("hits")).first()[0] == expected

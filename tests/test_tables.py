@@ -1,31 +1,14 @@
-"""Table reads: small single-split tables are spread over the cores, large ones are left alone."""
+"""Table reads add nothing to the scan."""
 
 from __future__ import annotations
 
 import os
 
-from trailmark.sources.tables import spread_small_scan
+from trailmark.sources.tables import read_table
 
 
-def test_single_split_table_is_spread(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "one")
-    spark.range(0, 1000).coalesce(1).write.parquet(path)
-    df = spark.read.parquet(path)
-    spread = spread_small_scan(spark, df)
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-
-
-def test_many_split_table_is_left_alone(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "many")
-    n = spark.sparkContext.defaultParallelism * 2
-    spark.range(0, 1000, numPartitions=n).write.parquet(path)
-    key = "spark.sql.files.openCostInBytes"
-    old = spark.conf.get(key)
-    # Each file costs more than a split holds, so every file is its own split.
-    spark.conf.set(key, str(1 << 30))
-    try:
-        df = spark.read.parquet(path)
-        assert spread_small_scan(spark, df) is df
-    finally:
-        spark.conf.set(key, old)
+def test_reading_a_table_does_not_shuffle(spark, scratch_dir):
+    spark.range(0, 1000).coalesce(1).write.parquet(os.path.join(scratch_dir, "one.parquet"))
+    df = read_table(spark, scratch_dir, "one")
+    assert df.count() == 1000
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()

@@ -51,8 +51,8 @@ def _converge(state: DataFrame, step, key: str, value: str, tol: float, max_iter
         prev.unpersist()
         cur = nxt
         if change is None or change < tol:
-            break
-    return cur
+            return cur
+    raise RuntimeError(f"no convergence below {tol} within {max_iter} steps")
 
 
 def page_graph(hits: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmark.session import written_once
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -41,8 +43,9 @@ def exact_quantiles(
         .groupBy(*groups, "_v")
         .agg(F.sum("_w").alias("_n"))
     )
-    # A range sort spreads even one huge group over many tasks.
-    tagged = counted.orderBy(*groups, "_v").withColumn("_pid", F.spark_partition_id())
+    # A range sort spreads even one huge group over many tasks. Written once, its rows stay in
+    # the partitions that they are counted in.
+    tagged = written_once(counted.orderBy(*groups, "_v").withColumn("_pid", F.spark_partition_id()), "sorted-values")
     # One row per (partition, group): a group's rows before each partition.
     parts = tagged.groupBy("_pid", *groups).agg(F.sum("_n").alias("_pn"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.ordering import hit_order_columns
+from trailmark.session import written_once
 
 # Hit numbers per chunk of a session's ordered keys.
 DEFAULT_CHUNK_HITS = 4096
@@ -33,11 +34,12 @@ _NULL_CHUNK = 2**62
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Sort `df` by `order` and add a contiguous 1-based position.
 
-    The ordering should be total over the columns kept, so that rows still
-    tied are identical and recomputation cannot change what a position holds.
+    The sorted rows are written before they are counted, so each row keeps the
+    partition and place it was counted in. Rows are returned in position order.
     """
-    tagged = df.orderBy(*order).withColumns(
-        {"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}
+    tagged = written_once(
+        df.orderBy(*order).withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}),
+        "sorted-rows",
     )
     # One row per sorted partition: bounded by the partition count, not by data.
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -50,8 +52,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     )
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
     out = tagged.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + local + F.lit(1)).cast("long"))
-    # The broadcast join streams the sorted side, so rows stay in position order.
-    return out.drop("_pid", "_mid", "_off")
+    return out.drop("_pid", "_mid", "_off").orderBy(name)
 
 
 def _order_struct(extra: Sequence[str]) -> Column:

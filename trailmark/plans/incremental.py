@@ -12,12 +12,15 @@ Durability and cost:
 * A batch's partition is written before the batch is recorded, and
   rewriting a partition replaces it, so a stop at any point followed by a
   rerun neither loses nor double-counts a batch.
+* A batch is recorded with its number of hits and newest arrival. Days may
+  come in any order, and a day that has grown since is taken again whole.
 * A backlog of pending days is written by one job, each day still its own
   partition and its own record.
 * Compaction merges the recorded partials into a new base snapshot by
-  `session_id`; readers use the newest recorded base plus the partials after
-  it, so reads stay bounded however many batches accumulate. Base snapshots
-  made earlier in the same run are removed once a newer one is recorded.
+  `session_id` and records which state of which days it holds. Readers use the
+  newest base all of whose days are unchanged plus the partials of other days,
+  so reads stay bounded however many batches accumulate. Base snapshots made
+  earlier in the same run are removed once a newer one is recorded.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.cleaning import utc_date
@@ -42,15 +46,14 @@ def _delete(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
-def _recorded(spark: SparkSession, path: str, col: str) -> list[dt.date]:
-    """Distinct dates recorded in a small marker table (one row per record), oldest first."""
+def _rows(spark: SparkSession, path: str) -> list[Row]:
+    """All rows of a small table of records; none if it was never written."""
     try:
-        rows = spark.read.parquet(path).select(col).distinct().collect()
-    except Exception as err:  # a table that was never written
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        return spark.read.parquet(path).collect()
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
-    return sorted(r[0] for r in rows)
 
 
 class SessionRefresh:
@@ -64,23 +67,27 @@ class SessionRefresh:
         self.compacted = os.path.join(work_dir, "compacted")
         self._made_bases: list[str] = []
 
-    def processed_days(self) -> list[dt.date]:
-        return _recorded(self.spark, self.processed, "batch_day")
+    def processed_days(self) -> dict[dt.date, tuple]:
+        """Each recorded day with its latest number of hits and newest arrival."""
+        found: dict[dt.date, tuple] = {}
+        for r in _rows(self.spark, self.processed):
+            found[r.batch_day] = max(found.get(r.batch_day, (0,)), (r.hits, r.newest))
+        return found
 
     def ingest(self, hits: DataFrame, max_batches: int | None = None) -> list[dt.date]:
-        """Store the partial states of pending days (oldest first) and record them.
+        """Store the partial states of new and changed days (oldest first) and record them.
 
         `max_batches` stops after that many days, as a stop would; the next
         call resumes with the following day.
         """
         day = utc_date("received_at")
-        done = set(self.processed_days())
-        pending = sorted(r[0] for r in hits.select(day.alias("d")).distinct().collect() if r[0] not in done)
-        if max_batches is not None:
-            pending = pending[:max_batches]
+        done = self.processed_days()
+        sizes = hits.groupBy(day.alias("day")).agg(F.count("*").alias("hits"), F.max("received_at").alias("newest"))
+        pending = sorted(r for r in sizes.where("day IS NOT NULL").collect() if done.get(r.day) != (r.hits, r.newest))
+        pending = pending[:max_batches]
         if not pending:
             return []
-        batch = hits.where(day.isin(pending)).withColumn("batch_day", day)
+        batch = hits.where(day.isin([r.day for r in pending])).withColumn("batch_day", day)
         parts = partial_state(batch, by=("batch_day",))
         (
             parts.select("batch_day", *STATE_COLUMNS)
@@ -89,41 +96,46 @@ class SessionRefresh:
             .partitionBy("batch_day")
             .parquet(self.partials)
         )
-        marks = self.spark.createDataFrame([(d,) for d in pending], "batch_day date")
+        marks = self.spark.createDataFrame([tuple(r) for r in pending], "batch_day date, hits long, newest timestamp")
         marks.write.mode("append").parquet(self.processed)
-        return pending
+        return [r.day for r in pending]
 
-    def _latest_base(self) -> tuple[dt.date | None, DataFrame | None]:
-        upto = _recorded(self.spark, self.compacted, "upto")
-        if not upto:
-            return None, None
-        return upto[-1], self.spark.read.parquet(os.path.join(self.bases, f"upto={upto[-1].isoformat()}"))
+    def _current_base(self, done: dict[dt.date, tuple]) -> tuple[int, dict[dt.date, tuple]]:
+        """Number and days of the newest base of which no day has changed since; 0 and no days without one."""
+        bases: dict[int, dict[dt.date, tuple]] = {}
+        for r in _rows(self.spark, self.compacted):
+            bases.setdefault(r.base, {})[r.batch_day] = (r.hits, r.newest)
+        valid = [n for n, days in bases.items() if days.items() <= done.items()]
+        newest = max(valid, default=0)
+        return newest, bases.get(newest, {})
 
     def _state(self) -> DataFrame | None:
         done = self.processed_days()
         if not done:
             return None
-        upto, base = self._latest_base()
-        parts = self.spark.read.parquet(self.partials).where(F.col("batch_day").isin(done))
-        if upto is not None:
-            parts = parts.where(F.col("batch_day") > F.lit(upto))
-        states = parts.select(*STATE_COLUMNS)
-        if base is not None:
-            states = base.select(*STATE_COLUMNS).unionByName(states)
+        base, held = self._current_base(done)
+        rest = [d for d in done if d not in held]
+        states = self.spark.read.parquet(self.partials).where(F.col("batch_day").isin(rest)).select(*STATE_COLUMNS)
+        if base:
+            states = self.spark.read.parquet(self._base(base)).select(*STATE_COLUMNS).unionByName(states)
         return merge_states(states)
 
+    def _base(self, number: int) -> str:
+        return os.path.join(self.bases, f"{number:08d}")
+
     def compact(self) -> None:
         """Merge everything recorded into a new base snapshot and record it."""
         done = self.processed_days()
-        upto, _ = self._latest_base()
-        if not done or (upto is not None and upto >= done[-1]):
+        if not done or self._current_base(done)[1] == done:
             return
-        path = os.path.join(self.bases, f"upto={done[-1].isoformat()}")
-        self._state().write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(done[-1],)], "upto date").write.mode("append").parquet(self.compacted)
+        number = 1 + max((r.base for r in _rows(self.spark, self.compacted)), default=0)
+        self._state().write.mode("overwrite").parquet(self._base(number))
+        marks = [(number, day, *size) for day, size in done.items()]
+        marks = self.spark.createDataFrame(marks, "base long, batch_day date, hits long, newest timestamp")
+        marks.coalesce(1).write.mode("append").parquet(self.compacted)
         for old in self._made_bases:
             _delete(self.spark, old)
-        self._made_bases = [path]
+        self._made_bases = [self._base(number)]
 
     def table(self) -> DataFrame:
         """The session metrics table over every recorded batch."""

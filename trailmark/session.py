@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that the jobs are tuned for. Adaptive execution coalesces small
 # shuffles down to the advisory size, splits skewed join partitions and
@@ -57,3 +57,14 @@ def work_folder(spark: SparkSession, job: str, folder: str | None = None) -> str
     if folder:
         return folder
     return os.path.join(checkpoint_root(spark), "trailmark", job, uuid.uuid4().hex)
+
+
+def written_once(df: DataFrame, job: str) -> DataFrame:
+    """`df`, computed once into a fresh table of the shared folder and read back.
+
+    For steps that read it more than once and need the same rows in the same
+    partitions each time, whatever the session's settings.
+    """
+    path = work_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

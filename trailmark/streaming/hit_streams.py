@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmark.functions.cleaning import event_time
+from trailmark.functions.cleaning import event_time, visit_start_time
 from trailmark.functions.ordering import hit_order_key
 from trailmark.operators.conversion import conversion_by
 from trailmark.operators.hits import clean_hits
@@ -142,9 +142,23 @@ def streaming_hourly_page_hits(
     )
 
 
+def on_time(stream: DataFrame, hours: int = 2) -> DataFrame:
+    """Hits that arrived at most `hours` after they happened."""
+    happened = event_time(visit_start_time("visitStartTime"), "hit_time_ms")
+    return stream.where(F.col("received_at") <= happened + F.expr(f"INTERVAL {hours} HOURS"))
+
+
 def streaming_late_hit_drop(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int = 30) -> DataFrame:
-    """Hourly page hits with a two-hour watermark: hits arriving later than that are dropped."""
-    return streaming_hourly_page_hits(spark, landing, work_dir, lateness="2 hours", max_files_per_trigger=max_files_per_trigger)
+    """Hourly page hits without hits that arrived more than two hours late.
+
+    Each hit is judged by its own arrival, so the result doesn't depend on how
+    files fall into micro-batches; the watermark only bounds the state.
+    """
+    hits = on_time(read_hit_stream(spark, landing, max_files_per_trigger))
+    _run(hourly_page_hit_updates(hits, "2 hours"), work_dir, "hourly_pages")
+    return latest_rows(spark, work_dir, ["window_start", "pagePath_clean"]).select(
+        "window_start", "window_end", "pagePath_clean", "hits"
+    )
 
 
 def active_session_updates(stream: DataFrame, lateness: str = "31 days") -> DataFrame:
