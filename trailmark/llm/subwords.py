@@ -29,8 +29,8 @@ class WordTrieEncoder:
     looking up the states above it, and every word ends in a final symbol.
 
     Normalisation and splitting into pieces follow the tokenizer file. The
-    ids (little-endian unsigned 32-bit) of about `cached_words` words are kept
-    (some 200 MB); after that the cache of words starts anew.
+    ids (little-endian unsigned 32-bit) of about `cached_words` words are kept,
+    and as many token pairs (some 200 MB each); after that each starts anew.
     """
 
     def __init__(self, path: str, cached_words: int = 1_000_000):
@@ -59,6 +59,8 @@ class WordTrieEncoder:
         """Encode the words that are new; returns the results by word."""
         if len(self.words) > self.cached_words:
             self.words = {}
+        if len(self.pairs) > self.cached_words:
+            self.pairs = {}
         gc.disable()  # a block makes many small lists, none in cycles; tracing them all would double the time
         try:
             pieces = self._pieces([w for w in words if w not in self.words])

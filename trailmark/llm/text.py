@@ -17,6 +17,9 @@ from trailmark.session import work_folder
 # bytes.split() cuts at exactly these, so tasks split UTF-8 bytes, not str.
 BLANKS = " \t\n\x0b\f\r"
 
+# A task holds the results of this many texts at a time.
+ROWS_AT_ONCE = 1_000
+
 
 def text_of(column: str = "text") -> Column:
     """The text, with a missing one as the empty text."""
@@ -44,7 +47,7 @@ def map_texts(
 
     def run(batches):
         convert = start()
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             made = list(convert(batch.column(first).to_pylist()))
             columns = zip(*made) if made else [()] * (len(arrow) - first)
             new = [pa.array(list(c), f.type) for c, f in zip(columns, list(arrow)[first:])]
