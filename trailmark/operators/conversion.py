@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.operators.quantiles import exact_quantiles
@@ -133,4 +133,44 @@ def duration_by_channel(sessions: DataFrame) -> DataFrame:
         F.avg("session_duration").alias("mean_duration"),
     )
     medians = exact_quantiles(known, keys, "session_duration", [0.5], names=["median_duration"]).drop("n")
-    return stats.join(medians, keys, "left").select(*keys, "sessions", "mean_duration", "median_duration")
\ No newline at end of file
+    return stats.join(medians, keys, "left").select(*keys, "sessions", "mean_duration", "median_duration")
+
+# Session attributes compared by how strongly they go together with conversion.
+DRIVER_ATTRIBUTES = ("device", "channel", "new_user", "has_loop", "depth_group")
+
+
+def conversion_drivers(sessions: DataFrame) -> DataFrame:
+    """Session attributes ranked by their association with conversion, one row each.
+
+    `strength` is the square root of chi-square per session: 0 when outcome
+    and attribute are unrelated, 1 when the attribute decides the outcome. It
+    is null when there is only one value or one outcome to compare. Sessions
+    are first counted by all attributes together, so one pass serves all five.
+    """
+    counted = sessions.groupBy(*DRIVER_ATTRIBUTES).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("converted").alias("won")
+    )
+    pairs = [F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value")) for a in DRIVER_ATTRIBUTES]
+    values = counted.select(F.explode(F.array(*pairs)).alias("p"), "n", "won").where("p.value IS NOT NULL")
+    values = values.groupBy("p.attribute", "p.value").agg(F.sum("n").alias("n"), F.sum("won").alias("won"))
+    # An attribute without any value still has its row.
+    names = F.explode(F.array(*map(F.lit, DRIVER_ATTRIBUTES))).alias("attribute")
+    unseen = sessions.sparkSession.range(1).select(
+        names, F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("won")
+    )
+    # One row per attribute value: a handful for each attribute.
+    whole = Window.partitionBy("attribute")
+    values = values.unionByName(unseen).withColumns({"all": F.sum("n").over(whole), "all_won": F.sum("won").over(whole)})
+    expected = F.col("n") * F.col("all_won") / F.col("all")
+    expected_lost = F.col("n") - expected
+    # Without both outcomes an expected count is zero and there is nothing to compare.
+    both = (F.col("n") > 0) & F.col("all_won").between(1, F.col("all") - 1)
+    cells = F.when(both, F.pow(F.col("won") - expected, F.lit(2)) * (1 / expected + 1 / expected_lost))
+    stats = values.groupBy("attribute").agg(
+        F.count("value").alias("segments"),
+        F.sum("n").alias("sessions"),
+        F.when(F.count("value") > 1, F.sum(cells)).alias("chi_square"),
+    )
+    stats = stats.withColumn("strength", F.sqrt(F.col("chi_square") / F.nullif(F.col("sessions"), F.lit(0))))
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("strength"), "attribute")).cast("long").alias("rank")
+    return stats.select(rank, "attribute", "segments", "sessions", "chi_square", "strength")

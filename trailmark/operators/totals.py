@@ -76,3 +76,18 @@ def revenue_by_channel(current: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0.0))).alias("revenue_usd"),
     )
     return agg.withColumn("revenue_per_session", (F.col("revenue_usd") / F.col("sessions")).cast("double"))
+
+
+def page_value(hits: DataFrame, current: DataFrame) -> DataFrame:
+    """Current revenue of the sessions that viewed each page, in all and per session.
+
+    A session counts once for each page it viewed and gives that page its
+    whole revenue. Hits of unknown visitors and sessions without a summary are
+    left out. The distinct count combines map-side, so repeated hits of one
+    session are gone before the join.
+    """
+    viewed = hits.where("fullVisitorId IS NOT NULL AND pagePath_clean IS NOT NULL").select(*SESSION_KEY, "pagePath_clean")
+    revenue = F.nanvl(F.coalesce("revenue_usd", F.lit(0.0)), F.lit(0.0)).alias("revenue_usd")
+    joined = viewed.distinct().join(current.select(*SESSION_KEY, revenue), list(SESSION_KEY))
+    agg = joined.groupBy("pagePath_clean").agg(F.count(F.lit(1)).alias("sessions"), F.sum("revenue_usd").alias("revenue_usd"))
+    return agg.withColumn("page_value", F.col("revenue_usd") / F.col("sessions"))

@@ -245,6 +245,23 @@ REVENUE_BY_CHANNEL_SQL = (
 )
 
 
+def page_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What each page is worth: current revenue of the sessions that viewed it."""
+    current = totals.latest_exports(read_visit_totals(spark, folder))
+    return totals.page_value(load_hits(spark, folder), current)
+
+
+PAGE_VALUE_SQL = with_ctes(
+    CLEAN_HITS_CTE,
+    ", c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fullVisitorId, visitId "
+    "ORDER BY exported_at DESC) AS rn FROM visit_totals) WHERE rn = 1), "
+    "v AS (SELECT DISTINCT fullVisitorId, visitId, pagePath_clean FROM hits WHERE pagePath_clean IS NOT NULL), "
+    "j AS (SELECT pagePath_clean, CASE WHEN revenue_usd IS NULL OR isnan(revenue_usd) THEN 0.0 ELSE revenue_usd END AS r "
+    "FROM v JOIN c USING (fullVisitorId, visitId)) "
+    "SELECT pagePath_clean, count(*) AS sessions, sum(r) AS revenue_usd, sum(r) / count(*) AS page_value FROM j GROUP BY 1",
+)
+
+
 # --- data quality ------------------------------------------------------------
 
 

@@ -688,3 +688,25 @@ def report_previews(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def conversion_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Session attributes ranked by how strongly they go together with conversion."""
+    return conversion.conversion_drivers(load_sessions(spark, folder))
+
+
+CONVERSION_DRIVERS_SQL = with_ctes(
+    SESSIONS_CTE,
+    ", l AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{a}' AS attribute, CAST({a} AS VARCHAR) AS value, converted FROM sessions" for a in conversion.DRIVER_ATTRIBUTES
+    )
+    + "), v AS (SELECT attribute, value, count(*) AS n, count_if(converted) AS won FROM l WHERE value IS NOT NULL GROUP BY ALL), "
+    "t AS (SELECT attribute, count(*) AS segments, sum(n) AS total, sum(won) AS total_won FROM v GROUP BY attribute), "
+    "x AS (SELECT attribute, n * total_won / total AS e1, n * (total - total_won) / total AS e0, won, n - won AS lost FROM v JOIN t USING (attribute)), "
+    "q AS (SELECT attribute, sum((won - e1) ** 2 / e1 + (lost - e0) ** 2 / e0) AS chi FROM x WHERE e1 > 0 AND e0 > 0 GROUP BY attribute), "
+    "r AS (SELECT attribute, segments, CAST(total AS BIGINT) AS sessions, CASE WHEN segments > 1 THEN chi END AS chi_square "
+    "FROM t LEFT JOIN q USING (attribute)) "
+    "SELECT row_number() OVER (ORDER BY sqrt(chi_square / sessions) DESC NULLS LAST, attribute) AS rank, attribute, segments, "
+    "sessions, chi_square, sqrt(chi_square / sessions) AS strength FROM r",
+)
