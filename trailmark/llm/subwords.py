@@ -27,10 +27,12 @@ class WordTrieEncoder:
     stands before is the encoding of a shorter prefix. New words go into a
     trie; a depth-first walk gives each node the last token of its prefix,
     looking up the states above it, and every word ends in a final symbol.
+    Each node also has the longest beginning of a token that ends there, which
+    tells the few tokens that can be its last one.
 
     Normalisation and splitting into pieces follow the tokenizer file. The
     ids (little-endian unsigned 32-bit) of about `cached_words` words are kept,
-    and as many token pairs (some 200 MB each); after that each starts anew.
+    and as many token pairs and steps (some 200 MB each); after that each starts anew.
     """
 
     def __init__(self, path: str, cached_words: int = 1_000_000):
@@ -41,16 +43,11 @@ class WordTrieEncoder:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {token.content: i for i, token in self.library.get_added_tokens_decoder().items()}
         self.cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        # Sizes of the tokens with the same final characters (up to three), longest first, within words and at word ends.
-        self.inner: dict[str, list[int]] = {}
-        self.final: dict[str, list[int]] = {}
-        for token in self.ids:
-            core, ending = self._parts(token)
-            sizes = (self.final if ending else self.inner).setdefault(core[-3:], [])
-            if len(core) not in sizes:
-                sizes.append(len(core))
-        for sizes in (*self.inner.values(), *self.final.values()):
-            sizes.sort(reverse=True)
+        # Beginnings of tokens, and for each with one more character the longest beginning at its end.
+        self.beginnings = {token[:n] for token in self.ids for n in range(1, len(self._parts(token)[0]) + 1)} | set(self.ids)
+        self.longest: dict[str, str] = {}
+        # The tokens at the end of each beginning, longest first, with their numbers of characters.
+        self.endings: dict[str, list[tuple[int, str]]] = {}
         self.pairs: dict[tuple[str | None, str], bool] = {}
         self.texts = {i: t for t, i in (self.ids | self.special).items()}
         self.words: dict[bytes, bytes] = {}
@@ -61,6 +58,8 @@ class WordTrieEncoder:
             self.words = {}
         if len(self.pairs) > self.cached_words:
             self.pairs = {}
+        if len(self.longest) > self.cached_words:
+            self.longest = {}
         gc.disable()  # a block makes many small lists, none in cycles; tracing them all would double the time
         try:
             pieces = self._pieces([w for w in words if w not in self.words])
@@ -107,10 +106,13 @@ class WordTrieEncoder:
 
         Sorted pieces are the trie's branches in depth-first order; what a piece
         has in common with the one before it is the path that both share.
-        `last[i]` is the last token of the current path's first i characters.
+        `last[i]` is the last token of the current path's first i characters,
+        `ends[i]` the longest beginning of a token that ends there.
         """
         out: dict[str, list[int]] = {}
         last: list[str | None] = [None]
+        ends = [""]
+        longest, endings, pairs = self.longest, self.endings, self.pairs
         before = ""
         for piece in sorted(set(pieces)):
             shared = 0
@@ -118,34 +120,49 @@ class WordTrieEncoder:
                 if x != y:
                     break
                 shared += 1
-            del last[shared + 1 :]
-            for end in range(len(last), len(piece)):
-                last.append(self._last(piece[:end], last, self.inner, ""))
-            token = self._last(piece, last, self.final, WORD_END)
+            del last[shared + 1 :], ends[shared + 1 :]
+            end = ends[shared]
+            stop = len(piece)
+            for length, symbol in enumerate((*piece[shared:-1], piece[-1] + WORD_END), shared + 1):
+                path = end + symbol
+                end = longest.get(path) or self._longest(path)
+                for size, token in endings.get(end) or self._endings(end):
+                    pair = (last[length - size], token)
+                    fits = pairs.get(pair)
+                    if fits is None:
+                        fits = pairs[pair] = self._merged(*pair) == [t for t in pair if t]
+                    if fits:
+                        break
+                else:
+                    raise ValueError(f"no token ends {piece[:length]!r}")
+                if length < stop:
+                    last.append(token)
+                    ends.append(end)
             ids = [self.ids[token]]
-            at = len(piece) - len(token) + len(WORD_END)
+            at = stop - size
             while at:
                 token = last[at]
                 ids.append(self.ids[token])
                 at -= len(token)
             ids.reverse()
             out[piece] = ids
-            before = piece
+            before = piece[:-1]
         return out
 
-    def _last(self, path: str, last: list[str | None], sizes: dict[str, list[int]], ending: str) -> str:
-        """The last token of the prefix `path`, given the last tokens of the shorter ones."""
-        length = len(path)
-        for alike in (3, 2, 1) if length > 2 else range(length, 0, -1):
-            for size in sizes.get(path[-alike:], ()):
-                if size <= length and (token := path[-size:] + ending) in self.ids:
-                    pair = (last[length - size], token)
-                    fits = self.pairs.get(pair)
-                    if fits is None:
-                        fits = self.pairs[pair] = self._merged(*pair) == [t for t in pair if t]
-                    if fits:
-                        return token
-        raise ValueError(f"no token ends {path!r}")
+    def _longest(self, path: str) -> str:
+        """The longest end of `path` with which a token begins; remembered."""
+        found = next((path[i:] for i in range(len(path)) if path[i:] in self.beginnings), None)
+        if found is None:
+            raise ValueError(f"no token ends {path!r}")
+        self.longest[path] = found
+        return found
+
+    def _endings(self, end: str) -> list[tuple[int, str]]:
+        """The tokens that end `end`, longest first, with their numbers of characters; remembered."""
+        final = end.endswith(WORD_END)
+        tokens = [end[i:] for i in range(len(end)) if end[i:] in self.ids]
+        row = self.endings[end] = [(len(self._parts(t)[0]), t) for t in tokens if final == bool(self._parts(t)[1])]
+        return row
 
     def _merged(self, before: str | None, token: str) -> list[str]:
         """The tokens of the two joined strings, by merging the best-ranked pair until none is left."""
