@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trailmark.functions.ordering import hit_order_key
 from trailmark.operators.sequence import session_steps
 from trailmark.schema import NULL_PAGE_TEXT, PATH_ARROW
+from trailmark.session import written_once
 
 
 def transition_runs(steps: DataFrame) -> DataFrame:
@@ -215,32 +216,25 @@ def checkout_funnel(hits: DataFrame, steps: Sequence[str] = CHECKOUT_STEPS) -> D
     """Sessions reaching each funnel step in order, other pages allowed in between.
 
     A greedy match: a session reaches step s when some hit of step s comes
-    after the earliest hit that completed step s-1. Each step is one
-    aggregation over the hits of that page and one join with the previous
-    step's per-session position, so no session is ever gathered whole.
+    after the earliest hit that completed step s-1. The hits of the funnel's
+    pages are written once; each step then joins its own with the sessions that
+    completed the step before, one row each, and is written too. A session is
+    never gathered whole, and a hot one can be split over tasks.
     """
     base = hits.where(F.col("pagePath_clean").isin(*steps)).select(
         "session_id", "pagePath_clean", hit_order_key().alias("k")
     )
-    reached = []
-    prev = None
+    base = written_once(base, "funnel-hits")
+    counts = [hits.select(F.count_distinct("session_id")).scalar()]
+    reached = None
     for page in steps:
-        cand = base.where(F.col("pagePath_clean") == page)
-        if prev is not None:
-            cand = cand.join(prev, "session_id").where(F.col("k") > F.col("prev_k"))
-        cur = cand.groupBy("session_id").agg(F.min("k").alias("prev_k"))
-        reached.append(cur)
-        prev = cur
-    # Funnel counts are scalar subqueries over the step tables; the five output
-    # rows are then laid out from them.
-    total = hits.select(F.count_distinct("session_id")).scalar()
-    counts = [r.select(F.count(F.lit(1))).scalar() for r in reached]
-    divisors = [total] + counts[:-1]
-    rows = ", ".join(f"{i}L, '{page}', c{i}, d{i}" for i, page in enumerate(steps, start=1))
-    one = hits.sparkSession.range(1).select(
-        *[c.alias(f"c{i}") for i, c in enumerate(counts, start=1)],
-        *[d.alias(f"d{i}") for i, d in enumerate(divisors, start=1)],
-    )
+        step = base.where(F.col("pagePath_clean") == page)
+        if reached is not None:
+            step = step.join(reached, "session_id").where(F.col("k") > F.col("at"))
+        reached = written_once(step.groupBy("session_id").agg(F.min("k").alias("at")), "funnel-step")
+        counts.append(reached.select(F.count(F.lit(1))).scalar())
+    one = hits.sparkSession.range(1).select(*[c.alias(f"c{i}") for i, c in enumerate(counts)])
+    rows = ", ".join(f"{i}L, '{page}', c{i}, c{i - 1}" for i, page in enumerate(steps, start=1))
     out = one.selectExpr(f"stack({len(steps)}, {rows}) AS (step, page, sessions, divisor)")
     share = F.when(F.col("divisor") > 0, F.col("sessions") / F.col("divisor"))
     return out.select("step", "page", "sessions", share.cast("double").alias("share_of_previous"))

@@ -35,8 +35,8 @@ from pyspark.sql import functions as F
 from trailmark.functions.cleaning import utc_date
 from trailmark.operators.hits import clean_hits
 from trailmark.operators.session_state import STATE_COLUMNS, finalize, merge_states, partial_state
-from trailmark.plans.export import run_folder
 from trailmark.plans.reports import SESSION_METRICS_BUILD_SQL
+from trailmark.session import run_folder
 from trailmark.sources.tables import read_web_hits
 
 

@@ -21,6 +21,7 @@ from trailmark.plans.common_sql import (
     SESSIONS_CTE,
     with_ctes,
 )
+from trailmark.session import run_folder, stage
 from trailmark.sources.tables import read_web_hits
 
 
@@ -37,9 +38,9 @@ def load_sessions(spark: SparkSession, folder: str) -> DataFrame:
 # --- cleaning and profile -------------------------------------------------
 
 
-def hit_cleaning(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered hits as cleaned hits, one row per input row."""
-    return load_hits(spark, folder)
+def hit_cleaning(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write delivered hits as a table of cleaned hits, one row per input row; returns the written table."""
+    return stage(load_hits(spark, folder), out_dir or run_folder(spark, "cleaned_hits", folder))
 
 
 HIT_CLEANING_SQL = with_ctes(CLEAN_HITS_CTE, "SELECT * FROM hits")
@@ -152,9 +153,9 @@ SESSION_TRACE_SQL = with_ctes(
 # --- sessions -------------------------------------------------------------
 
 
-def session_metrics_build(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per session with measures, flags and depth group."""
-    return load_sessions(spark, folder)
+def session_metrics_build(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the session table, one row per session with measures, flags and depth group; returns the written table."""
+    return stage(load_sessions(spark, folder), out_dir or run_folder(spark, "session_metrics", folder))
 
 
 _SESSION_COLS = (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -59,6 +60,22 @@ def work_folder(spark: SparkSession, job: str, folder: str | None = None) -> str
     return os.path.join(checkpoint_root(spark), "trailmark", job, uuid.uuid4().hex)
 
 
+def run_folder(spark: SparkSession, job: str, source: str) -> str:
+    """A stable output folder for `job` over `source` below the shared checkpoint root.
+
+    The same source always maps to the same folder, so a rerun replaces its
+    earlier output instead of piling up copies.
+    """
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return os.path.join(checkpoint_root(spark), "trailmark", job, tag)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as Parquet, replacing an earlier one, and continue from the written copy."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def written_once(df: DataFrame, job: str) -> DataFrame:
     """`df`, computed once into a fresh table of the shared folder and read back.
 
