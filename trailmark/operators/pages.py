@@ -15,6 +15,7 @@ from trailmark.functions.ordering import hit_order_key
 from trailmark.operators.quantiles import exact_quantiles
 from trailmark.operators.sequence import session_steps
 from trailmark.operators.sessions import session_flags, session_measures
+from trailmark.session import written_once
 
 
 def entry_page() -> F.Column:
@@ -189,15 +190,14 @@ def time_on_page(hits: DataFrame) -> DataFrame:
     """
     steps = session_steps(hits.dropDuplicates(), extra=("hit_time_seconds",))
     steps = steps.where(F.col("pagePath_clean").isNotNull())
-    zero = steps.where(F.col("weight") >= 2).select(
-        "pagePath_clean", F.lit(0.0).alias("dwell"), (F.col("weight") - 1).alias("n")
-    )
-    last = steps.where("has_next").select(
-        "pagePath_clean",
+    copies = F.struct(F.lit(0.0).alias("dwell"), (F.col("weight") - 1).alias("n"))
+    last = F.struct(
         (F.col("next_hit_time_seconds") - F.col("hit_time_seconds")).alias("dwell"),
-        F.lit(1).cast("long").alias("n"),
+        F.col("has_next").cast("long").alias("n"),
     )
-    dwells = zero.unionByName(last).groupBy("pagePath_clean", "dwell").agg(F.sum("n").alias("n"))
+    dwells = steps.select("pagePath_clean", F.inline(F.array(copies, last))).where(F.col("n") > 0)
+    # Written once, as the mean and the median both read them.
+    dwells = written_once(dwells.groupBy("pagePath_clean", "dwell").agg(F.sum("n").alias("n")), "dwell-counts")
     stats = dwells.groupBy("pagePath_clean").agg(
         F.sum("n").alias("views_timed"),
         (F.sum(F.col("dwell") * F.col("n")) / F.sum("n")).cast("double").alias("mean_seconds"),

@@ -17,7 +17,8 @@ def hit_sequence_gaps(hits: DataFrame) -> DataFrame:
     """Sessions whose hit numbers skip values, repeat, or are missing.
 
     Per session: hits; distinct hit numbers; the smallest and largest;
-    `missing_numbers`, values between them that no hit carries;
+    `missing_numbers`, values from 1 to the largest that no hit carries, so a
+    lost first hit counts too;
     `repeated_hits`, numbered hits beyond the first of each number; and
     `unnumbered_hits`. Only sessions with at least one of the three problems
     are returned.
@@ -31,7 +32,7 @@ def hit_sequence_gaps(hits: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("hitNumber").isNotNull(), F.col("n") - 1).otherwise(0)).alias("repeated_hits"),
         F.sum(F.when(F.col("hitNumber").isNull(), F.col("n")).otherwise(0)).alias("unnumbered_hits"),
     )
-    missing = F.coalesce(F.col("max_number") - F.col("min_number") + 1 - F.col("distinct_numbers"), F.lit(0))
+    missing = F.coalesce(F.col("max_number") - F.least(F.col("min_number"), F.lit(1)) + 1 - F.col("distinct_numbers"), F.lit(0))
     out = agg.withColumn("missing_numbers", missing.cast("long"))
     out = out.withColumns({c: F.col(c).cast("long") for c in ("hits", "repeated_hits", "unnumbered_hits")})
     return out.where((F.col("missing_numbers") > 0) | (F.col("repeated_hits") > 0) | (F.col("unnumbered_hits") > 0)).select(

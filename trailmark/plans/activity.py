@@ -275,7 +275,7 @@ HIT_SEQUENCE_GAPS_SQL = with_ctes(
     ", pn AS (SELECT session_id, hitNumber, count(*) AS n FROM hits GROUP BY ALL), "
     "s AS (SELECT session_id, CAST(sum(n) AS BIGINT) AS hits, count(hitNumber) AS distinct_numbers, "
     "min(hitNumber) AS min_number, max(hitNumber) AS max_number, "
-    "CAST(coalesce(max(hitNumber) - min(hitNumber) + 1 - count(hitNumber), 0) AS BIGINT) AS missing_numbers, "
+    "CAST(coalesce(max(hitNumber) - least(min(hitNumber), 1) + 1 - count(hitNumber), 0) AS BIGINT) AS missing_numbers, "
     "CAST(sum(CASE WHEN hitNumber IS NOT NULL THEN n - 1 ELSE 0 END) AS BIGINT) AS repeated_hits, "
     "CAST(sum(CASE WHEN hitNumber IS NULL THEN n ELSE 0 END) AS BIGINT) AS unnumbered_hits FROM pn GROUP BY session_id) "
     "SELECT * FROM s WHERE missing_numbers > 0 OR repeated_hits > 0 OR unnumbered_hits > 0",
