@@ -6,8 +6,10 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
+
 from tests.helpers import rows_of, same_rows
-from trailmark.operators import journeys, visitors
+from trailmark.operators import journeys, markov, visitors
 
 
 def _touches_by_hand(rows):
@@ -64,3 +66,15 @@ def test_path_exit_attribution_small_case(spark):
         ("/y", "/y", 1, 1, 1.0),
     ]
     assert same_rows(got, want)
+
+
+def test_removal_effects_of_a_small_chain(spark):
+    # Made-up journeys: all start with A; of ten, three convert there and four go on to B, where half convert.
+    # P(conversion) is 0.3 + 0.4 * 0.5 = 0.5; without A it is 0, without B it is 0.3.
+    edges = [
+        (markov.START, "A", 10), ("A", "B", 4), ("A", markov.CONVERSION, 3), ("A", markov.NO_CONVERSION, 3),
+        ("B", markov.CONVERSION, 2), ("B", markov.NO_CONVERSION, 2),
+    ]
+    chain = spark.createDataFrame(edges, "from_state string, to_state string, count long")
+    got = {r.channel: (r.removal_effect, r.conversion_share) for r in markov.channel_removal_attribution(chain).collect()}
+    assert got == {"A": pytest.approx((1.0, 1 / 1.4)), "B": pytest.approx((0.4, 0.4 / 1.4))}
