@@ -178,6 +178,14 @@ def test_languages(spark):
     assert languages.drop_unknown_languages(spark, spark.createDataFrame(rows, SCHEMA)).count() == len(rows)
 
 
+def test_rare_language_is_learnt(spark):
+    words = {"en": "the house and the water with their mother", "es": "la casa y el agua con su madre"}
+    rows = [(i, " ".join(words["en"].split()[i % 5 :] * 3), "en", None) for i in range(2000)]
+    rows += [(i, " ".join(words["es"].split()[i % 5 :] * 3), "es", None) for i in range(2000, 2012)]
+    got = languages.identify_documents(spark, spark.createDataFrame(rows, SCHEMA)).where("doc_id >= 2000").collect()
+    assert [(r.language, r.kept) for r in got] == [("es", True)] * 12
+
+
 def test_toxicity(spark):
     # "blorf" is an invented insult that only toxic texts hold, in several forms.
     rows = [(i, f"word{i % 7} you are a blorf{'en' * (i % 3)}, really" if i % 4 == 0 else f"word{i % 7} you are a friend") for i in range(80)]

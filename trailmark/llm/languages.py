@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.hot_keys import join_facts
-from trailmark.llm.text import hashed_sample, map_texts, text_of, without_ids, written
+from trailmark.llm.text import map_texts, text_of, without_ids, written
 
 # Trigrams of UTF-8 bytes are counted in this many hash buckets.
 BUCKETS = 1 << 16
 # Trigrams of one text depend on each other: together they weigh as much as this many independent ones.
 INDEPENDENT = 40
+# A label with fewer texts is taken for a slip, not for a language, unless a hundredth of all texts have it.
+LEAST_TEXTS = 10
+# Texts are sampled by a hash of their id, in steps of one in this many.
+SAMPLE_PARTS = 1_000_000_000
 # How often a declared language and an address suffix name the text's own language.
 DECLARED_RIGHT = 0.9
 SUFFIX_RIGHT = 0.8
@@ -34,13 +38,21 @@ def trigrams(utf8: bytes) -> np.ndarray:
     return (((b[:-2] << 16) | (b[1:-1] << 8) | b[2:]) * np.uint32(2_654_435_761)) >> np.uint32(16)
 
 
-def fit_trigrams(spark: SparkSession, labelled: DataFrame, sample_texts: int = 20_000) -> tuple[list[str], np.ndarray]:
+def fit_trigrams(spark: SparkSession, labelled: DataFrame, texts_each: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Languages and the log likelihood of every trigram bucket in each, from rows (doc_id, text, language).
 
-    About `sample_texts` texts are used. A label needs a hundredth of them, so
-    stray labels do not become languages.
+    About `texts_each` texts of each language are used, or all if there are
+    fewer, so a language is learnt however small its share of the texts is. A
+    label needs LEAST_TEXTS texts, or a hundredth of them all where these are
+    few, so stray labels do not become languages.
     """
-    sample = hashed_sample(labelled.where("language IS NOT NULL"), sample_texts)
+    known = labelled.where("language IS NOT NULL")
+    least = min(LEAST_TEXTS, known.count() / 100)
+    sizes = known.groupBy("language").count().where(F.col("count") >= least)
+    parts = {row.language: math.ceil(min(1.0, texts_each / row["count"]) * SAMPLE_PARTS) for row in sizes.collect()}
+    languages = sorted(parts)
+    chosen = F.broadcast(spark.createDataFrame(list(parts.items()), "language string, parts long"))
+    sample = labelled.join(chosen, "language").where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_PARTS)) < F.col("parts"))
     names = ["language", "bucket", "n"]
 
     def count(batches):
@@ -52,11 +64,8 @@ def fit_trigrams(spark: SparkSession, labelled: DataFrame, sample_texts: int = 2
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(used)), pa.array(used), pa.array(n[used])], names=names)
 
-    sizes = sample.groupBy("language").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    languages = sorted(row.language for row in sizes.where(F.col("count") * 100 >= total).collect())
     table = np.full((BUCKETS, len(languages) + 1), 0.1)
-    found = sample.select("language", text_of().cast("binary")).where(F.col("language").isin(languages))
+    found = sample.select("language", text_of().cast("binary"))
     counted = found.mapInArrow(count, "language string, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n"))
     for language, bucket, n in counted.toLocalIterator():
         table[bucket, languages.index(language)] += n
