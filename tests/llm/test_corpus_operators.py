@@ -158,6 +158,14 @@ def test_secrets(spark, docs):
     assert {r.doc_id: r.text for r in masked.collect()}[7].startswith("[secret]")
 
 
+def test_only_whole_templates_are_no_secrets():
+    # Made-up credentials.
+    for secret in ("$2b$12$Qm7xW1kTz9uYp3", "<x8K!pq92Lm", "%r7Tz!w2Qk9", "{9fK!x2Lq8w", "${A}x81kQ02mnB7"):
+        assert secret_spans.mask(f'password = "{secret}"') == 'password = "[secret]"'
+    for template in ("${DB_PASSWORD}", "$DB_PASSWORD_2", "{{db_password}}", "<your-password>", "%(password)s", "%s%s%s%s"):
+        assert secret_spans.secret_spans(f'password = "{template}"') == []
+
+
 def test_language_model(spark, docs):
     rows = ngram_scores.score_texts(spark, docs, F.coalesce("doc_id", F.lit(0)) != 7).collect()
     tokens = [[*(t or "").encode().lower().split(), b""] for _, t, *_ in ROWS]

@@ -56,6 +56,12 @@ SENSITIVE = {
     "access": 0.3,
     "api": 0.3,
 }
+# Literals that are a template as a whole, filled in later: ${NAME}, $NAME, {{name}}, {name}, <name>, %(name)s, %NAME%, %s%s.
+TEMPLATE = re.compile(
+    r"""\$\{(?:env:)?[A-Za-z_][\w.]*\}|\$(?:[A-Z]+(?:_[A-Z0-9]+)*|[a-z]+(?:_[a-z0-9]+)+)|\$?\{\{[A-Za-z_][\w.-]*\}\}"""
+    r"""|\{[A-Za-z]+\d*(?:[_.-]\w+)*\}|<%?=?[A-Za-z]+\d*(?:[_.-]\w+)*%?>|%\([A-Za-z_]\w*\)[sdr]|%[A-Z]+(?:_[A-Z0-9]+)*%|(?:%[sdr])+""",
+    re.ASCII,
+)
 # Bits of information from which a literal counts as random in full.
 SECRET_BITS = 40
 LEAST_SCORE = 0.5
@@ -67,7 +73,7 @@ def _name_weight(name: str) -> float:
 
 def _randomness(literal: str) -> float:
     """0 to 1 by length and variety of characters; words without a digit count half."""
-    if len(literal) < 8 or any(c.isspace() for c in literal) or literal[0] in "$<%{":
+    if len(literal) < 8 or any(c.isspace() for c in literal) or TEMPLATE.fullmatch(literal):
         return 0.0
     bits = sum(-n * math.log2(n / len(literal)) for n in Counter(literal).values())
     return min(1.0, bits / SECRET_BITS) * (1.0 if any(c.isdigit() for c in literal) else 0.5)
