@@ -166,6 +166,14 @@ def test_only_whole_templates_are_no_secrets():
         assert secret_spans.secret_spans(f'password = "{template}"') == []
 
 
+def test_sensitive_words_in_joined_names():
+    # A made-up key.
+    for name in ("secretkey", "SECRETKEY", "accesskey", "privatekey", "awssecretkey", "dbpwd", "passwordhash"):
+        assert secret_spans.mask(f'{name} = "Zx81kQ!02mnB7aa"') == f'{name} = "[secret]"'
+    for name in ("tokenizer", "author", "monkey", "secretary"):
+        assert secret_spans.secret_spans(f'{name} = "Zx81kQ!02mnB7aa"') == []
+
+
 def test_language_model(spark, docs):
     rows = ngram_scores.score_texts(spark, docs, F.coalesce("doc_id", F.lit(0)) != 7).collect()
     tokens = [[*(t or "").encode().lower().split(), b""] for _, t, *_ in ROWS]

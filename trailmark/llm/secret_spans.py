@@ -6,6 +6,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +57,11 @@ SENSITIVE = {
     "access": 0.3,
     "api": 0.3,
 }
+# Listed words written together, as in secretkey; longer words are tried first.
+LISTED = re.compile("|".join(sorted(SENSITIVE, key=len, reverse=True)))
+JOINED = re.compile(f"(?:{LISTED.pattern})+")
+# Words that are part of no other word, so they also count with something after them, as in passwordhash.
+UNMISTAKABLE = ("password", "passwd", "passphrase", "credential", "apikey")
 # Literals that are a template as a whole, filled in later: ${NAME}, $NAME, {{name}}, {name}, <name>, %(name)s, %NAME%, %s%s.
 TEMPLATE = re.compile(
     r"""\$\{(?:env:)?[A-Za-z_][\w.]*\}|\$(?:[A-Z]+(?:_[A-Z0-9]+)*|[a-z]+(?:_[a-z0-9]+)+)|\$?\{\{[A-Za-z_][\w.-]*\}\}"""
@@ -67,8 +73,24 @@ SECRET_BITS = 40
 LEAST_SCORE = 0.5
 
 
+def _word_weight(word: str) -> float:
+    """The weight of a listed word, or of listed words inside a joined name.
+
+    A single word inside a name counts at its end, as in dbtoken, but not before
+    other letters, as in tokenizer or author.
+    """
+    if word in SENSITIVE:
+        return SENSITIVE[word]
+    weight = 0.0
+    for run in JOINED.finditer(word):
+        if run.end() == len(word) or run[0] not in SENSITIVE or run[0].startswith(UNMISTAKABLE):
+            weight += SENSITIVE.get(run[0]) or sum(SENSITIVE[w] for w in LISTED.findall(run[0]))
+    return weight
+
+
+@lru_cache(10_000)
 def _name_weight(name: str) -> float:
-    return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in NAME_WORD.findall(name)))
+    return min(1.0, sum(_word_weight(w.lower()) for w in NAME_WORD.findall(name)))
 
 
 def _randomness(literal: str) -> float:
