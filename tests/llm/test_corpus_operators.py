@@ -184,6 +184,23 @@ def test_language_model(spark, docs):
     assert all(r.score < 0 and r.train_tokens == counts.total() for r in rows)
 
 
+def _scores(spark, rows, training):
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    return {r.doc_id: r.score for r in ngram_scores.score_texts(spark, table, training).collect()}
+
+
+def test_rare_words_and_pairs_count_outside_the_filter(spark, monkeypatch):
+    """Scores are the same whether rare words and pairs are in the filter or looked up in the table."""
+    rows = [(i, " ".join(f"w{i * j % 61}" for j in range(1, 30)) + f" only{i} here{i} only{i}") for i in range(60)]
+    whole = _scores(spark, rows, F.col("doc_id") % 5 > 0)
+    monkeypatch.setattr(ngram_scores, "RESOLUTION", 64)
+    monkeypatch.setattr(ngram_scores, "COMMON", 32)
+    # False answers of the filter, here 3 % of the texts at most, may move a score.
+    parted = _scores(spark, rows, F.col("doc_id") % 5 > 0)
+    assert sum(parted[i] == pytest.approx(whole[i], abs=1e-3) for i in whole) >= 40
+    assert sum(parted.values()) == pytest.approx(sum(whole.values()), rel=0.01)
+
+
 def test_languages(spark):
     words = {"en": "the house and the water with their mother", "de": "das haus und das wasser mit ihrer mutter"}
     rows = [(i, " ".join(words[k].split()[i % 5 :] * 3), k, f"host{i % 3}") for k in words for i in range(40)]

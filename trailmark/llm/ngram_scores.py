@@ -17,15 +17,17 @@ from trailmark.llm.text import text_of, written
 
 # The end of a text is a token of its own, written as the empty word. It also stands before the first word.
 END = b""
-# Frequencies are kept relative to the corpus, down to one in RESOLUTION tokens
-# and in steps of a factor STEP. At most RESOLUTION words and as many pairs are
-# that frequent in any corpus, which bounds the filter and what is broadcast.
+# Counts are kept in steps of a factor STEP. The filter holds words and pairs down
+# to one in RESOLUTION tokens. At most RESOLUTION words and as many pairs are that
+# frequent in any corpus, which bounds what is broadcast; rarer ones are joined.
 RESOLUTION = 1 << 24
 STEP = math.sqrt(2)
 # Share of the pair estimate in a word's probability; the rest is the word's own frequency.
 PAIR_SHARE = 0.05
 # Words more frequent than one in COMMON tokens are looked up in a broadcast table, so it has at most COMMON rows.
 COMMON = 1 << 18
+# Texts scored at a time in a task.
+TEXTS_AT_ONCE = 2_000
 BLOCK_BITS = 1 << 15
 BITS_PER_ENTRY = 10
 PROBES = 3
@@ -37,9 +39,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _pair_keys(words: np.ndarray) -> np.ndarray:
-    """A key for each token and the one before it, given the tokens' keys."""
-    return _mix(words[:-1] * np.uint64(3) + np.uint64(1)) + words[1:]
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A key for each word and the one before it, given the keys of both."""
+    return _mix(before * np.uint64(3) + np.uint64(1)) + words
 
 
 @dataclass
@@ -73,7 +75,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     """(word, key, n): how often each word and each pair of neighbouring tokens occurs; pairs have no word.
 
     Counts are summed within each batch of texts first. Pairs that occur once
-    in the whole corpus are left out: they say nothing about others.
+    in the whole corpus are left out.
     """
     schema = pa.schema([("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
 
@@ -82,7 +84,8 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             if not batch.num_rows:
                 continue
             t = tokenize(batch.column(0))
-            pairs, n_pairs = np.unique(_pair_keys(np.append(t.keys[-1], t.keys[t.codes])), return_counts=True)
+            tokens = t.keys[t.codes]
+            pairs, n_pairs = np.unique(_pair_keys(np.append(t.keys[-1], tokens[:-1]), tokens), return_counts=True)
             words = pa.array(t.words, pa.binary()).cast(pa.string())
             n_words = np.bincount(t.codes, minlength=len(t.words))
             yield pa.RecordBatch.from_arrays([words, pa.array(t.keys.view(np.int64)), pa.array(n_words)], schema=schema)
@@ -125,15 +128,24 @@ class FrequencyFilter:
         return out
 
 
-def _level(total: int) -> Column:
-    """The level of a count: 0 below the resolution, then one more for each factor STEP."""
-    share = F.col("n") * F.lit(RESOLUTION / max(total, 1))
-    return F.when(share >= 1, F.floor(F.log(share) / math.log(STEP)) + 1).otherwise(0)
+def _level(n: Column) -> Column:
+    """The level of a count: 1 for one, then one more for each factor STEP."""
+    return (F.floor(F.log(n) / math.log(STEP) + 1e-9) + 1).cast("long")
 
 
-def build_filter(counts: DataFrame, total: int) -> np.ndarray:
-    """The filter's blocks for all words and pairs within the resolution, built block by block on the executors."""
-    entries = counts.select("key", _level(total).cast("long").alias("level")).where("level > 0")
+def _log_count(level):
+    """The log10 of the count that a level stands for."""
+    return (level - 0.5) * math.log10(STEP)
+
+
+def levels_left_out(total: int) -> int:
+    """How many of the lowest levels are too rare for the filter of a corpus with `total` tokens."""
+    return max(0, math.ceil(math.log(max(total, 1) / RESOLUTION) / math.log(STEP)))
+
+
+def build_filter(counts: DataFrame, left_out: int) -> np.ndarray:
+    """The filter's blocks for all words and pairs above the levels left out, built block by block on the executors."""
+    entries = counts.select("key", (_level(F.col("n")) - left_out).alias("level")).where("level > 0")
     n_blocks = math.ceil((entries.agg(F.sum("level")).first()[0] or 1) * BITS_PER_ENTRY / BLOCK_BITS)
 
     def place(batches):
@@ -172,84 +184,147 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataF
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (single tokens with 0.1 added to each
     exact count) and score. The score mixes a word's own frequency with that of
-    its pair with the word before, both read from a broadcast Bloom filter;
-    words too rare for its resolution share what probability is left. A missing
-    text is the empty text, which is one end.
-
-    Exact counts of common words are broadcast as well. All others are counted
-    per text and joined by word, so no table grows with the vocabulary.
+    its pair with the word before. A word never seen
+    has the probability that base_score gives it. A missing text is the empty
+    text, which is one end.
+
+    Frequent words and pairs are read from a broadcast Bloom filter, and exact
+    counts of common words are broadcast as well. All others are looked up per
+    text by a join with the table of counts, so nothing that a task holds grows
+    with the vocabulary.
     """
     counts = written(spark, count_ngrams(docs.where(training)), "ngram-counts")
     words = counts.where("word IS NOT NULL")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rare = words.where(_level(total) == 0).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rare_word = max(rare[0], 1) / max(total, 1) / (rare[1] + 1)
     common_rows = words.where(F.col("n") * COMMON >= total).select("word", "n").toLocalIterator()
     common = spark.sparkContext.broadcast({row.word.encode(): row.n for row in common_rows})
-    frequencies = spark.sparkContext.broadcast(build_filter(counts, total))
+    left_out = levels_left_out(total)
+    frequencies = spark.sparkContext.broadcast(build_filter(counts, left_out))
     norm = math.log10(total + 0.1 * (distinct + 1))
     lines = docs.select("doc_id", text_of().alias("text")).mapInArrow(
-        _scorer(common, frequencies, rare_word, norm),
-        "row long, doc_id long, n_tokens long, n_known long, base double, score double, word string, n long",
+        _scorer(common, frequencies, left_out, total, norm),
+        "row long, text struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>,"
+        " word string, key long, n int, role byte, slot int, part float",
+    )
+    # Common words are never looked up, and pairs in the filter only where it gave no answer.
+    model = counts.select(F.col("key").alias("found_key"), F.col("word").alias("found_word"), F.col("n").alias("total"))
+    same = (F.col("key") == F.col("found_key")) & F.col("word").eqNullSafe(F.col("found_word"))
+    log_count = _log_count(_level(F.col("total")))
+    whole_pair = (F.col("role") == PAIR) & (F.col("slot") == 0)
+    is_word = F.col("role") == WORD
+    # Unseen words are part of the text's own row, so a word that is found adds the difference.
+    base = F.when(is_word, F.col("n") * (F.log10(F.col("total") + 0.1) + 1))
+    score = F.when(is_word & (F.col("part") != 0), F.col("n") * (log_count + F.col("part")))
+    score = score.when(whole_pair, F.col("n") * F.log10(1 + F.pow(F.lit(10.0), F.col("part") + log_count)))
+    parts = (
+        lines.join(model, same, "left")
+        .where("total IS NOT NULL OR text IS NOT NULL")
+        .groupBy("row", "slot")
+        .agg(
+            F.max("text.doc_id").alias("doc_id"),
+            F.sum("text.n_tokens").alias("n_tokens"),
+            F.sum(F.coalesce("text.n_known", F.when(is_word, F.col("n")))).alias("n_known"),
+            F.sum(F.coalesce("text.base", base)).alias("base"),
+            F.sum(F.coalesce("text.score", score)).alias("score"),
+            # A pair with a rare word: its count over those of its rare words, each from a row of its own.
+            F.max(F.when(F.col("role") == PAIR, F.col("n"))).alias("times"),
+            F.sum(F.col("part") + F.when(F.col("role") == PAIR, log_count).otherwise(-log_count)).alias("ratio"),
+        )
     )
-    seen = F.coalesce("total", F.lit(0))
-    rest = F.when(F.col("n") > 0, F.col("n") * (F.log10(seen + 0.1) - F.lit(norm))).otherwise(0.0)
+    rare_pair = F.when(F.col("times") > 0, F.col("times") * F.log10(1 + F.pow(F.lit(10.0), "ratio"))).otherwise(0.0)
     return (
-        lines.join(words.select("word", F.col("n").alias("total")), "word", "left")
-        .groupBy("row")
+        parts.groupBy("row")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(seen > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum("n_known").alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + rest).alias("base_score"),
-            F.sum("score").alias("score"),
+            F.sum("base").alias("base_score"),
+            F.sum(F.when(F.col("slot") == 0, F.col("score")).otherwise(rare_pair)).alias("score"),
         )
         .drop("row")
     )
 
 
-def _scorer(common: Broadcast, frequencies: Broadcast, rare_word: float, norm: float):
-    """For each text a row with its score and what common words add, and a row for each of its other words.
+# What a row to be looked up is: a word of the text, a pair, or a rare word of a pair.
+WORD, PAIR, PART = 1, 2, 3
 
-    The first kind has a word that no text can hold, so a join by word spreads these rows as well.
+
+def _scorer(common: Broadcast, frequencies: Broadcast, left_out: int, total: int, norm: float):
+    """For each text a row with what is known of it at once, and a row for each word and pair to be looked up.
+
+    The first kind has a word that no text can hold, and a key of its own that
+    spreads these rows in the join as well. `part` is what a looked-up count is
+    put together with, as a log10. Pairs whose two words are in the filter have
+    slot 0; the others have a slot each, which they share with their rare words.
     """
-    names = ["row", "doc_id", "n_tokens", "n_known", "base", "score", "word", "n"]
+    names = ["row", "text", "word", "key", "n", "role", "slot", "part"]
+    text_names = ["doc_id", "n_tokens", "n_known", "base", "score"]
+    log_total = math.log10(max(total, 1))
+    log_own = math.log10(1 - PAIR_SHARE)
+    log_mix = math.log10(PAIR_SHARE) - log_own + log_total
+
+    def lookups(rows, words, keys, n, role, slot, part):
+        m = len(rows)
+        columns = [rows, None, words, keys.view(np.int64), n.astype(np.int32), np.full(m, role, np.int8), slot.astype(np.int32), part.astype(np.float32)]
+        kind = pa.struct([(c, pa.int64()) for c in text_names[:3]] + [(c, pa.float64()) for c in text_names[3:]])
+        arrays = [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns]
+        arrays[1] = pa.nulls(m, kind)
+        arrays[2] = pa.nulls(m, pa.string()) if words is None else words
+        return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def run(batches):
         counts, model = common.value, FrequencyFilter(frequencies.value)
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             t = tokenize(batch.column(1))
-            n = batch.num_rows
+            n, size = batch.num_rows, len(t.words)
             of = np.repeat(np.arange(n), t.sizes)
-            levels = model.levels(t.keys)
-            share = np.where(levels > 0, STEP ** (levels - 0.5) / RESOLUTION, rare_word)
-            own = share[t.codes]
-            before = np.append(len(t.words) - 1, t.codes[:-1])
-            pair_levels = model.levels(_pair_keys(np.append(t.keys[-1], t.keys[t.codes])))
-            pair = np.where(pair_levels > 0, STEP ** (pair_levels - 0.5) / RESOLUTION / share[before], 0.0)
-            logs = np.log10((1 - PAIR_SHARE) * own + PAIR_SHARE * np.minimum(pair, 1.0))
-            known = np.fromiter((counts.get(w, 0) for w in t.words), np.int64, len(t.words))
-            is_common = known[t.codes] > 0
-            base = np.where(is_common, np.log10(known[t.codes] + 0.1) - norm, 0.0)
             ids = row + np.arange(n)
             row += n
-            zero, none = pa.array(np.zeros(n, np.int64)), pa.array([f" {i}" for i in ids.tolist()])
-            per_text = [np.bincount(of, weights, n) for weights in (is_common, base, logs)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), batch.column(0), pa.array(t.sizes), pa.array(per_text[0].astype(np.int64)), *map(pa.array, per_text[1:]), none, zero],
-                names=names,
-            )
-            others, times = np.unique(of[~is_common] * len(t.words) + t.codes[~is_common], return_counts=True)
-            m = len(others)
-            text = pa.array(t.words, pa.binary()).cast(pa.string()).take(pa.array(others % len(t.words)))
-            zero, nothing = pa.array(np.zeros(m, np.int64)), pa.array(np.zeros(m))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[others // len(t.words)]), pa.nulls(m, pa.int64()), zero, zero, nothing, nothing, text, pa.array(times)],
-                names=names,
-            )
+            known = np.fromiter((counts.get(w, 0) for w in t.words), np.int64, size)
+            levels = model.levels(t.keys)
+            frequent = levels > 0
+            log_count = np.where(frequent, _log_count(levels + left_out), 0.0)
+            base = np.where(known > 0, np.log10(known + 0.1), -1.0) - norm
+            own = log_own + np.where(frequent, log_count - log_total, -1.0 - norm)
+
+            # Each pair of a text once, with how often it stands there.
+            before = np.append(size - 1, t.codes[:-1])
+            pairs, times = np.unique((of * size + before) * size + t.codes, return_counts=True)
+            pair_of, first, second = pairs // size // size, pairs // size % size, pairs % size
+            keys = _pair_keys(t.keys[first], t.keys[second])
+            both = frequent[first] & frequent[second]
+            pair_levels = np.zeros(len(pairs), np.int64)
+            pair_levels[both] = model.levels(keys[both])
+            # No pair is more frequent than its words.
+            pair_levels = np.minimum(pair_levels, np.minimum(levels[first], levels[second]))
+            part = log_mix - log_count[first] - log_count[second]
+            here = pair_levels > 0
+            gain = np.where(here, times * np.log10(1 + 10 ** (part + _log_count(pair_levels + left_out))), 0.0)
+
+            per_text = [np.bincount(of, w[t.codes], n) for w in (known > 0, base, own)]
+            per_text[2] += np.bincount(pair_of, gain, n)
+            values = [batch.column(0), t.sizes.astype(np.int64), per_text[0].astype(np.int64), *per_text[1:]]
+            text = pa.StructArray.from_arrays([pa.array(v) if isinstance(v, np.ndarray) else v for v in values], text_names)
+            none, zero = pa.array([" "] * n), np.zeros(n, np.int32)
+            own_keys = _mix(ids.astype(np.uint64)).view(np.int64)
+            columns = [ids, text, none, own_keys, zero, zero.astype(np.int8), zero, zero.astype(np.float32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=names)
+
+            spelled = pa.array(t.words, pa.binary()).cast(pa.string())
+            other = known[t.codes] == 0
+            words, often = np.unique(of[other] * size + t.codes[other], return_counts=True)
+            code = words % size
+            # A word in the filter has its part of the score already.
+            rest = np.where(frequent[code], 0.0, norm + 1 - log_total)
+            yield lookups(ids[words // size], spelled.take(pa.array(code)), t.keys[code], often, WORD, np.zeros(len(code)), rest)
+            if left_out:  # else the filter holds every pair that was ever seen
+                slot = np.where(both, 0, np.arange(1, len(pairs) + 1))
+                yield lookups(ids[pair_of[~here]], None, keys[~here], times[~here], PAIR, slot[~here], part[~here])
+                for word in (first, second):
+                    rare = np.flatnonzero(~frequent[word])
+                    code = word[rare]
+                    yield lookups(ids[pair_of[rare]], spelled.take(pa.array(code)), t.keys[code], times[rare], PART, slot[rare], np.zeros(len(rare)))
 
     return run
