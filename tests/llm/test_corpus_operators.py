@@ -201,6 +201,12 @@ def test_rare_words_and_pairs_count_outside_the_filter(spark, monkeypatch):
     assert sum(parted.values()) == pytest.approx(sum(whole.values()), rel=0.01)
 
 
+def test_pair_seen_once_counts(spark):
+    rows = [(1, "red house"), (2, "green tree"), (3, "red house"), (4, "red tree")]
+    got = _scores(spark, rows, F.col("doc_id") < 3)
+    assert got[3] > got[4] + 0.1
+
+
 def test_languages(spark):
     words = {"en": "the house and the water with their mother", "de": "das haus und das wasser mit ihrer mutter"}
     rows = [(i, " ".join(words[k].split()[i % 5 :] * 3), k, f"host{i % 3}") for k in words for i in range(40)]

@@ -74,8 +74,7 @@ def tokenize(texts: pa.Array) -> Tokens:
 def count_ngrams(docs: DataFrame) -> DataFrame:
     """(word, key, n): how often each word and each pair of neighbouring tokens occurs; pairs have no word.
 
-    Counts are summed within each batch of texts first. Pairs that occur once
-    in the whole corpus are left out.
+    Counts are summed within each batch of texts first.
     """
     schema = pa.schema([("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
 
@@ -93,7 +92,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([nothing, pa.array(pairs.view(np.int64)), pa.array(n_pairs)], schema=schema)
 
     found = docs.select(text_of()).mapInArrow(count, "word string, key long, n long")
-    return found.groupBy("word", "key").agg(F.sum("n").alias("n")).where("word IS NOT NULL OR n > 1")
+    return found.groupBy("word", "key").agg(F.sum("n").alias("n"))
 
 
 class FrequencyFilter:
@@ -184,7 +183,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataF
     Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
     training), train_tokens, base_score (single tokens with 0.1 added to each
     exact count) and score. The score mixes a word's own frequency with that of
-    its pair with the word before. A word never seen
+    its pair with the word before, down to pairs seen once. A word never seen
     has the probability that base_score gives it. A missing text is the empty
     text, which is one end.
 
