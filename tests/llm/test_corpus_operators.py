@@ -234,6 +234,15 @@ def test_toxicity(spark):
     assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(80)) and got[None] < 0.5
 
 
+def test_rare_insult_is_learnt(spark):
+    # "blorf" and "zwixt" are invented insults; 12 of 1500 toxic texts have only the second.
+    rows = [(i, f"you are a {'zwixt' if i < 12 else 'blorf' if i < 1500 else 'friend'}") for i in range(3000)]
+    docs = spark.createDataFrame([*rows, (3000, "you are a zwixt")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 1500)) for i in range(3000)], "doc_id long, toxic int")
+    got = {r.doc_id: r.score for r in toxicity.score_toxicity(spark, docs, labels, F.lit(True)).collect()}
+    assert got[3000] >= 0.5 > got[2999]
+
+
 def test_empty_table(spark, vocabulary, scratch_dir):
     none = spark.createDataFrame([], SCHEMA)
     results = [

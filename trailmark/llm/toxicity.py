@@ -34,10 +34,12 @@ CLAUSE_END = re.compile(r"[.!?;:,|\n]+(?=\s|$)|\n")
 EDGES = ".,;:!?\"'()[]{}<>|*#$%&-_"
 # Insults are learnt as whole words and as beginnings of words of these lengths, which covers inflected forms.
 STEMS = (4, 5, 6)
-# A form is an insult if nearly all texts with it are toxic and a hundredth of the toxic texts have it.
+# A form is an insult if nearly all texts with it are toxic and ENOUGH_TEXTS toxic texts have it. Where toxic texts
+# are few, a hundredth of them is enough, but LEAST_TEXTS at least. Fewer could all be toxic by chance.
 INSULT_PRECISION = 0.98
 INSULT_SHARE = 0.01
 LEAST_TEXTS = 4
+ENOUGH_TEXTS = 10
 
 
 def _forms(word: str) -> list[str]:
@@ -117,9 +119,9 @@ def learn_insults(labelled: DataFrame) -> set[str]:
         F.sum(F.when(F.col("toxic") == 1, F.col("texts")).otherwise(0)).alias("bad"),
         F.sum(F.when(F.col("toxic") == 0, F.col("texts")).otherwise(0)).alias("good"),
     )
-    often = F.col("bad") >= max(LEAST_TEXTS, INSULT_SHARE * toxic)
+    often = F.col("bad") >= max(LEAST_TEXTS, min(ENOUGH_TEXTS, INSULT_SHARE * toxic))
     surely = F.col("bad") >= INSULT_PRECISION * (F.col("bad") + F.col("good"))
-    # A text has few forms that so many others share, so their number is bounded by texts, not by the corpus.
+    # The labelled texts are a sample of bounded size, and so is the number of forms that several of them share.
     return {row.form for row in by_label.where(often & surely).select("form").toLocalIterator()}
 
 
