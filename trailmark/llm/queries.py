@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import exact, languages, ngram_scores, packing, quality_rules, secret_spans, simhash, subwords, toxicity, warc
+from trailmark.llm import exact, languages, ngram_scores, packing, quality_rules, secret_spans, simhash, subwords, toxicity, vector_codes, warc
+from trailmark.llm.hot_keys import join_facts
+from trailmark.llm.text import written
 from trailmark.session import work_folder
 from trailmark.sources.tables import table_path
 
@@ -161,3 +164,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted")
     )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, and the error of all embeddings with its label."""
+    table = _table(spark, folder, "embeddings")
+    coded, codebooks = vector_codes.compress_vectors(spark, table, keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    # Missing labels are a group of their own.
+    group = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    rows = written(spark, coded.select("vec_id", code.alias("code"), "error", group.alias("group")), "vector-codes")
+    sums = rows.groupBy("group").agg(F.sum("error").alias("label_error"), F.count("*").alias("size"))
+    return join_facts(rows, written(spark, sums, "label-errors"), "group", "size").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
