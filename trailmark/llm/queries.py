@@ -8,7 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.llm import exact, languages, ngram_scores, packing, quality_rules, secret_spans, simhash, subwords, toxicity, vector_codes, warc
+from trailmark.llm import (
+    exact,
+    languages,
+    lexical_search,
+    ngram_scores,
+    packing,
+    quality_rules,
+    secret_spans,
+    simhash,
+    subwords,
+    toxicity,
+    vector_codes,
+    warc,
+)
 from trailmark.llm.hot_keys import join_facts
 from trailmark.llm.text import written
 from trailmark.session import work_folder
@@ -179,3 +192,9 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
     return join_facts(rows, written(spark, sums, "label-errors"), "group", "size").select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by a search over an index of all documents."""
+    index = written(spark, lexical_search.build_index(_table(spark, folder, "documents")), "lexical-index")
+    return lexical_search.search(spark, index, _table(spark, folder, "benchmark"), k=20)
