@@ -15,6 +15,7 @@ from trailmark.llm import (
     ngram_scores,
     packing,
     quality_rules,
+    repeated_passages,
     secret_spans,
     simhash,
     subwords,
@@ -198,3 +199,9 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 documents that match each benchmark item best, by a search over an index of all documents."""
     index = written(spark, lexical_search.build_index(_table(spark, folder, "documents")), "lexical-index")
     return lexical_search.search(spark, index, _table(spark, folder, "benchmark"), k=20)
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in an earlier one too, and a digest of the others."""
+    cleaned = repeated_passages.remove_repeats(spark, _table(spark, folder, "documents"), window=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
