@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.operators import conversion, hits as hit_ops, journeys, pages, profiling, sessions as sess
+from trailmark.operators import conversion, hits as hit_ops, journeys, pages, patterns, profiling, sessions as sess
 from trailmark.plans.common_sql import (
     CLEAN_HITS_CTE,
     HIT_ORDER_SQL,
@@ -662,6 +662,11 @@ TIME_ON_PAGE_SQL = with_ctes(
 )
 
 
+def frequent_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """Page sequences that at least one session in a hundred follows, and how many of those sessions convert."""
+    return patterns.frequent_journeys(load_hits(spark, folder), min_support=0.01)
+
+
 # --- previews -------------------------------------------------------------
 
 
