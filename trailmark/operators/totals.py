@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailmark.functions.urls import query_parameter
+
 SESSION_KEY = ("fullVisitorId", "visitId")
 
 VISIT_TOTALS_COLUMNS = (
@@ -78,6 +80,32 @@ def revenue_by_channel(current: DataFrame) -> DataFrame:
     return agg.withColumn("revenue_per_session", (F.col("revenue_usd") / F.col("sessions")).cast("double"))
 
 
+def known_revenue() -> Column:
+    """The revenue of a summary, with a missing or undefined one as 0."""
+    return F.nanvl(F.coalesce("revenue_usd", F.lit(0.0)), F.lit(0.0))
+
+
+def campaign_performance(raw_hits: DataFrame, current: DataFrame) -> DataFrame:
+    """Sessions, converting sessions and revenue of each campaign that page addresses name.
+
+    A session belongs to the first campaign in its hits, by hit number (missing
+    ones last); of several at one number the smallest name counts. The minimum
+    combines map-side, so repeated hits and long sessions are reduced before the
+    shuffle. Sessions without a campaign, a visitor or a summary are left out.
+    """
+    tagged = raw_hits.select(*SESSION_KEY, "hitNumber", query_parameter(F.col("pagePath"), "utm_campaign").alias("campaign"))
+    tagged = tagged.where("fullVisitorId IS NOT NULL AND campaign IS NOT NULL")
+    first = F.min(F.struct(F.col("hitNumber").isNull(), "hitNumber", "campaign")).getField("campaign")
+    sessions = tagged.groupBy(*SESSION_KEY).agg(first.alias("campaign"))
+    outcomes = current.select(*SESSION_KEY, "transactions", known_revenue().alias("revenue_usd"))
+    agg = sessions.join(outcomes, list(SESSION_KEY)).groupBy("campaign").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("transactions") > 0).alias("converting_sessions"),
+        F.sum("revenue_usd").alias("revenue_usd"),
+    )
+    return agg.withColumn("revenue_per_session", F.col("revenue_usd") / F.col("sessions"))
+
+
 def page_value(hits: DataFrame, current: DataFrame) -> DataFrame:
     """Current revenue of the sessions that viewed each page, in all and per session.
 
@@ -87,7 +115,7 @@ def page_value(hits: DataFrame, current: DataFrame) -> DataFrame:
     session are gone before the join.
     """
     viewed = hits.where("fullVisitorId IS NOT NULL AND pagePath_clean IS NOT NULL").select(*SESSION_KEY, "pagePath_clean")
-    revenue = F.nanvl(F.coalesce("revenue_usd", F.lit(0.0)), F.lit(0.0)).alias("revenue_usd")
+    revenue = known_revenue().alias("revenue_usd")
     joined = viewed.distinct().join(current.select(*SESSION_KEY, revenue), list(SESSION_KEY))
     agg = joined.groupBy("pagePath_clean").agg(F.count(F.lit(1)).alias("sessions"), F.sum("revenue_usd").alias("revenue_usd"))
     return agg.withColumn("page_value", F.col("revenue_usd") / F.col("sessions"))

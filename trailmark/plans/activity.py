@@ -262,6 +262,26 @@ PAGE_VALUE_SQL = with_ctes(
 )
 
 
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tagged campaigns bring sessions that convert and earn."""
+    current = totals.latest_exports(read_visit_totals(spark, folder))
+    return totals.campaign_performance(read_web_hits(spark, folder), current)
+
+
+CAMPAIGN_PERFORMANCE_SQL = (
+    "WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY fullVisitorId, visitId "
+    "ORDER BY exported_at DESC) AS rn FROM visit_totals) WHERE rn = 1), "
+    "q AS (SELECT fullVisitorId, visitId, hitNumber, "
+    "regexp_extract('&' || regexp_extract(pagePath, '^[^?]*\\?([^#]*)', 1), '&utm_campaign=([^&]+)', 1) AS v FROM web_hits), "
+    "t AS (SELECT *, url_decode(replace(v, '+', ' ')) AS campaign FROM q WHERE v <> '' AND fullVisitorId IS NOT NULL), "
+    "s AS (SELECT fullVisitorId, visitId, first(campaign ORDER BY hitNumber NULLS LAST, campaign) AS campaign FROM t GROUP BY ALL), "
+    "j AS (SELECT campaign, transactions, CASE WHEN revenue_usd IS NULL OR isnan(revenue_usd) THEN 0.0 ELSE revenue_usd END AS r "
+    "FROM s JOIN c USING (fullVisitorId, visitId)) "
+    "SELECT campaign, count(*) AS sessions, count(*) FILTER (WHERE transactions > 0) AS converting_sessions, "
+    "sum(r) AS revenue_usd, sum(r) / count(*) AS revenue_per_session FROM j GROUP BY campaign"
+)
+
+
 # --- data quality ------------------------------------------------------------
 
 
