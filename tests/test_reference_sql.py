@@ -12,11 +12,11 @@ import duckdb
 import pytest
 
 from tests.helpers import norm, same_rows
-from trailmark.plans import activity, reports
+from trailmark.plans import activity, incremental, reports
 
 JOBS = [
     (module, name[: -len("_SQL")].lower())
-    for module in (reports, activity)
+    for module in (reports, activity, incremental)
     for name in dir(module)
     if name.endswith("_SQL") and not name.startswith("_") and callable(getattr(module, name[: -len("_SQL")].lower(), None))
 ]

@@ -12,8 +12,9 @@ from tests.helpers import rows_of, same_rows
 from trailmark.functions.cleaning import utc_date
 from trailmark.operators import conversion, sessions as sess, totals
 from trailmark.operators.hits import clean_hits
-from trailmark.plans.incremental import SessionRefresh
+from trailmark.plans.incremental import CurrentTotals, SessionRefresh
 from trailmark.plans.reports import load_hits
+from trailmark.sources.stored_table import StoredTable
 from trailmark.sources.tables import read_visit_totals, read_web_hits
 from trailmark.streaming import hit_streams
 
@@ -123,3 +124,61 @@ def test_late_hits_are_dropped_by_their_own_arrival(spark, folder, scratch_dir):
     expected = clean_hits(hits).where("pagePath_clean IS NOT NULL").count()
     got = hit_streams.streaming_late_hit_drop(spark, landing + "/*", os.path.join(scratch_dir, "late"), 2)
     assert got.agg(F.sum("hits")).first()[0] == expected
+
+
+def _files(folder):
+    """Modification times of all data files below a folder, by path."""
+    return {
+        os.path.join(top, name): os.stat(os.path.join(top, name)).st_mtime_ns
+        for top, _, names in os.walk(folder)
+        for name in names
+        if name.endswith(".parquet")
+    }
+
+
+def test_small_deliveries_leave_other_files_alone(spark, folder, scratch_dir):
+    """New exports of one session rewrite its week; exports that are known rewrite nothing."""
+    exports = read_visit_totals(spark, folder)
+    path = os.path.join(scratch_dir, "totals")
+    current = CurrentTotals(spark, path, "fullVisitorId string, visitId long, visitNumber long, visitStartTime long, visit_date string, "
+        "device_category string, channel_group string, traffic_source string, traffic_medium string, hits long, pageviews long, "
+        "bounces long, transactions long, revenue_usd double, exported_at timestamp")
+    current.merge(exports)
+    before = _files(path)
+    assert len(before) > 20 and same_rows(rows_of(current.table()), rows_of(totals.latest_exports(exports)))
+    current.merge(exports.limit(50))
+    assert _files(path) == before
+    one = exports.orderBy("fullVisitorId", "visitId").limit(1)
+    later = one.withColumns({"exported_at": F.lit("2019-01-01").cast("timestamp"), "transactions": F.lit(None).cast("long")})
+    later = spark.createDataFrame(later.collect(), later.schema)
+    current.merge(later)
+    after = _files(path)
+    assert len(set(before.items()) - set(after.items())) == 1
+    everything = totals.latest_exports(exports.unionByName(later))
+    assert same_rows(rows_of(current.table()), rows_of(everything))
+
+
+def test_deleted_hits_leave_the_session_table(spark, folder, scratch_dir):
+    hits = load_hits(spark, folder)
+    days = [r[0] for r in hits.select(utc_date("received_at").alias("d")).distinct().orderBy("d").limit(3).collect()]
+    hits = hits.where(utc_date("received_at").isin(days))
+    work = os.path.join(scratch_dir, "deletions")
+    refresh = SessionRefresh(spark, work)
+    assert refresh.ingest(hits) == days
+    visitor = hits.where("fullVisitorId IS NOT NULL").orderBy("received_at").first().fullVisitorId
+    left = hits.where(F.coalesce(F.col("fullVisitorId") != visitor, F.lit(True)) & (utc_date("received_at") != days[2]))
+    assert days[2] in refresh.ingest(left)
+    assert same_rows(rows_of(refresh.table()), rows_of(sess.session_metrics(left)))
+    # The changed days are recorded as they are now, so nothing is left to do.
+    assert SessionRefresh(spark, work).ingest(left) == []
+
+
+def test_an_interrupted_replacement_is_finished(spark, scratch_dir):
+    table = StoredTable(spark, scratch_dir + "/t", "a string")
+    old = spark.createDataFrame([("x", 1), ("y", 2)], "a string, part long")
+    table.replace([1, 2], old)
+    # A run that ended after writing the new rows beside the table.
+    spark.createDataFrame([("z", 2, None), (None, 2, True)], "a string, part long, filler boolean").write.parquet(table.staged)
+    assert {tuple(r) for r in StoredTable(spark, scratch_dir + "/t", "a string").rows().collect()} == {("x", 1), ("z", 2)}
+    table.replace([1], old.limit(0))
+    assert [tuple(r) for r in table.rows().collect()] == [("z", 2)]

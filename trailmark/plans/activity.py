@@ -202,17 +202,6 @@ PAGEVIEW_SESSIONS_SQL = with_ctes(
 # --- exported summaries ---------------------------------------------------
 
 
-def visit_totals_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The latest export of each session, as the merge of all exported rows."""
-    return totals.latest_exports(read_visit_totals(spark, folder))
-
-
-VISIT_TOTALS_UPSERT_SQL = (
-    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY fullVisitorId, visitId "
-    "ORDER BY exported_at DESC) AS rn FROM (SELECT DISTINCT * FROM visit_totals)) WHERE rn = 1"
-)
-
-
 def hits_totals_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered hits per session against the current exported summary."""
     current = totals.latest_exports(read_visit_totals(spark, folder))
