@@ -189,16 +189,31 @@ def _scores(spark, rows, training):
     return {r.doc_id: r.score for r in ngram_scores.score_texts(spark, table, training).collect()}
 
 
-def test_rare_words_and_pairs_count_outside_the_filter(spark, monkeypatch):
-    """Scores are the same whether rare words and pairs are in the filter or looked up in the table."""
-    rows = [(i, " ".join(f"w{i * j % 61}" for j in range(1, 30)) + f" only{i} here{i} only{i}") for i in range(60)]
-    whole = _scores(spark, rows, F.col("doc_id") % 5 > 0)
-    monkeypatch.setattr(ngram_scores, "RESOLUTION", 64)
-    monkeypatch.setattr(ngram_scores, "COMMON", 32)
-    # False answers of the filter, here 3 % of the texts at most, may move a score.
-    parted = _scores(spark, rows, F.col("doc_id") % 5 > 0)
-    assert sum(parted[i] == pytest.approx(whole[i], abs=1e-3) for i in whole) >= 40
-    assert sum(parted.values()) == pytest.approx(sum(whole.values()), rel=0.01)
+def test_scores_equal_a_plain_pair_model(spark, monkeypatch):
+    """Every score from exact counts, with those of pairs rounded down to a level."""
+    monkeypatch.setattr(ngram_scores, "CHARACTERS_PER_GROUP", 3000)
+    rows = [(i, " ".join(f"w{i * j % 61}" for j in range(1, 30)) + f" only{i} Here{i} only{i}") for i in range(60)]
+    rows += [(60, None), (61, ""), (62, "w1 " * 500), (63, "w1 " * 500), (63, "w1 " * 500), (64, "never seen")]
+    texts = [(i, [*(t or "").lower().split(), ""]) for i, t in rows]
+    learnt = [t for i, t in texts if i % 5 > 0 and i != 64]
+    words = Counter(w for t in learnt for w in t)
+    pairs = Counter(p for t in learnt for p in zip(["", *t], t))
+    norm = words.total() + 0.1 * (len(words) + 1)
+
+    def follows(a, b):
+        alone = (words[b] + 0.1) / norm
+        level = math.floor(math.log(pairs[a, b], 2**0.5) + 1e-9) if pairs[a, b] else None
+        pair = 0 if level is None else 2 ** (level / 2)
+        share = ngram_scores.PAIR_SHARE if words[a] else 0
+        return math.log10((1 - share) * alone + share * pair / (words[a] or 1))
+
+    want = {i: sum(follows(a, b) for a, b in zip(["", *t], t)) for i, t in texts}
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = ngram_scores.score_texts(spark, table, (F.col("doc_id") % 5 > 0) & (F.col("doc_id") != 64)).collect()
+    # The filter gives a few pairs too high a count.
+    assert len(got) == len(rows) and all(r.score >= want[r.doc_id] - 1e-9 for r in got)
+    assert sum(r.score == pytest.approx(want[r.doc_id]) for r in got) > 0.8 * len(got)
+    assert sum(r.score for r in got) == pytest.approx(sum(want[r.doc_id] for r in got), rel=0.001)
 
 
 def test_pair_seen_once_counts(spark):

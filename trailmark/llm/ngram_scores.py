@@ -1,36 +1,35 @@
-"""How probable a text is under a word-pair model kept in a log-frequency Bloom filter."""
+"""How probable a text is under a word-pair model kept in log-frequency Bloom filters."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trailmark.llm.repeated_passages import pack, unpack
 from trailmark.llm.text import text_of, written
 
 # The end of a text is a token of its own, written as the empty word. It also stands before the first word.
 END = b""
-# Counts are kept in steps of a factor STEP. The filter holds words and pairs down
-# to one in RESOLUTION tokens. At most RESOLUTION words and as many pairs are that
-# frequent in any corpus, which bounds what is broadcast; rarer ones are joined.
-RESOLUTION = 1 << 24
+# Pair counts are kept in steps of this factor.
 STEP = math.sqrt(2)
-# Share of the pair estimate in a word's probability; the rest is the word's own frequency.
-PAIR_SHARE = 0.05
-# Words more frequent than one in COMMON tokens are looked up in a broadcast table, so it has at most COMMON rows.
-COMMON = 1 << 18
-# Texts scored at a time in a task.
-TEXTS_AT_ONCE = 2_000
-BLOCK_BITS = 1 << 15
-BITS_PER_ENTRY = 10
+# Share of the pairs in the probability of a word; the rest is the word's own frequency.
+# Chosen on held-out texts that share no passage with others; 0.2 and 0.4 do about as well.
+PAIR_SHARE = 0.3
+BITS_PER_ENTRY = 12
 PROBES = 3
+# Texts are kept and scored in lots of about this many bytes.
+LOT_BYTES = 12_000_000
+# Characters of text for each group of words and pairs; the counts of a group fit into one task.
+CHARACTERS_PER_GROUP = 16_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -39,291 +38,221 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """A key for each word and the one before it, given the keys of both."""
-    return _mix(before * np.uint64(3) + np.uint64(1)) + words
-
-
 @dataclass
 class Tokens:
-    """The tokens of a batch of texts: distinct words, their keys, and every token as a position in these."""
+    """The tokens of a lot of texts.
+
+    `words` and `pairs` are the sorted keys of all different words and pairs of
+    neighbouring tokens. `word`, `before` and `pair` give, for every token, the
+    places of its word, of the word before it and of their pair. `sizes` has the
+    number of tokens of each text.
+    """
 
-    words: list[bytes]
-    keys: np.ndarray
-    codes: np.ndarray
+    words: np.ndarray
+    pairs: np.ndarray
+    word: np.ndarray
+    before: np.ndarray
+    pair: np.ndarray
     sizes: np.ndarray
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """Words of each text with A-Z lower-cased, followed by the end; END is the last of the distinct words."""
+    """Words of each text with A-Z lower-cased, followed by the end."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     flat = parts.flatten()
     real = pc.greater(pc.binary_length(flat), 0)
     text_of_token = np.repeat(np.arange(len(texts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
     sizes = np.bincount(text_of_token[real.to_numpy(zero_copy_only=False)], minlength=len(texts)) + 1
     encoded = flat.filter(real).dictionary_encode()
-    words = [*encoded.dictionary.cast(pa.binary()).to_pylist(), END]
-    codes = np.full(sizes.sum(), len(words) - 1)
-    inside = np.ones(len(codes), bool)
+    spelled = [*encoded.dictionary.cast(pa.binary()).to_pylist(), END]
+    words, place = np.unique(np.fromiter((xxhash.xxh64_intdigest(w) for w in spelled), np.uint64, len(spelled)), return_inverse=True)
+    word = np.full(sizes.sum(), place[-1])
+    inside = np.ones(len(word), bool)
     inside[np.cumsum(sizes) - 1] = False
-    codes[inside] = encoded.indices.to_numpy()
-    keys = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
-    return Tokens(words, keys, codes, sizes)
-
-
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """(word, key, n): how often each word and each pair of neighbouring tokens occurs; pairs have no word.
-
-    Counts are summed within each batch of texts first.
-    """
-    schema = pa.schema([("word", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
-
-    def count(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            t = tokenize(batch.column(0))
-            tokens = t.keys[t.codes]
-            pairs, n_pairs = np.unique(_pair_keys(np.append(t.keys[-1], tokens[:-1]), tokens), return_counts=True)
-            words = pa.array(t.words, pa.binary()).cast(pa.string())
-            n_words = np.bincount(t.codes, minlength=len(t.words))
-            yield pa.RecordBatch.from_arrays([words, pa.array(t.keys.view(np.int64)), pa.array(n_words)], schema=schema)
-            nothing = pa.nulls(len(pairs), pa.string())
-            yield pa.RecordBatch.from_arrays([nothing, pa.array(pairs.view(np.int64)), pa.array(n_pairs)], schema=schema)
-
-    found = docs.select(text_of()).mapInArrow(count, "word string, key long, n long")
-    return found.groupBy("word", "key").agg(F.sum("n").alias("n"))
+    word[inside] = place[encoded.indices.to_numpy()]
+    # The token before the first one of a text is the end of the text before it.
+    before = np.append(place[-1], word[:-1])
+    pairs, pair = np.unique(_mix(words[before] * np.uint64(3) + np.uint64(1)) + words[word], return_inverse=True)
+    return Tokens(words, pairs, word, before, pair, sizes)
 
 
 class FrequencyFilter:
-    """A Bloom filter from which the approximate frequency of a key is read by repeated probes.
+    """A Bloom filter from which the approximate count of a key is read by repeated probes.
 
-    A key of level q was inserted q times, together with each number from 1 to
-    q. Its level is found by asking for 1, 2, 3 and so on until the answer is
-    no. Keys are never placed too low; a false answer can place them too high.
-    All bits of a key lie in one block.
+    A key is inserted once for each level up to that of its count, together with
+    the level's number. Its level is found by asking for 1, 2, 3 and so on until
+    the answer is no. Keys are never placed too low; a false answer can place
+    them too high.
     """
 
-    def __init__(self, blocks: np.ndarray):
-        self.blocks = blocks
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        levels = np.zeros(len(keys), np.int64)
+        levels[counts > 0] = np.floor(np.log(counts[counts > 0]) / math.log(STEP) + 1e-9) + 1
+        self.bits = np.zeros(int(levels.sum()) * BITS_PER_ENTRY + 64, bool)
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            for place in self._places(keys[levels >= level], level):
+                self.bits[place] = True
 
-    @staticmethod
-    def places(keys: np.ndarray, level: np.ndarray | int) -> list[np.ndarray]:
-        """The bits inside the key's block that stand for the key at a level."""
-        h = _mix(keys ^ _mix(np.atleast_1d(np.asarray(level, np.uint64)) + np.uint64(7)))
-        return [(h >> np.uint64(16 * i)) & np.uint64(BLOCK_BITS - 1) for i in range(PROBES)]
+    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        first = _mix(keys ^ _mix(np.array([level + 7], np.uint64)))
+        step = _mix(first) | np.uint64(1)
+        for i in range(PROBES):
+            yield (first + np.uint64(i) * step) % np.uint64(len(self.bits))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 for keys that are not in the filter."""
         out = np.zeros(len(keys), np.int64)
         left, level = np.arange(len(keys)), 0
-        rows = (_mix(keys) % np.uint64(len(self.blocks))).astype(np.int64)
         while len(left):
             level += 1
-            for place in range(PROBES):
-                bits = self.places(keys[left], level)[place].astype(np.int64)
-                left = left[(self.blocks[rows[left], bits >> 3] >> (bits & 7)) & 1 == 1]
+            hit = np.ones(len(left), bool)
+            for place in self._places(keys[left], level):
+                hit &= self.bits[place]
+            left = left[hit]
             out[left] = level
         return out
 
 
-def _level(n: Column) -> Column:
-    """The level of a count: 1 for one, then one more for each factor STEP."""
-    return (F.floor(F.log(n) / math.log(STEP) + 1e-9) + 1).cast("long")
+def _count(levels: np.ndarray) -> np.ndarray:
+    """The least count of each level; 0 for level 0."""
+    return np.where(levels > 0, STEP ** (levels - 1.0), 0.0)
 
 
-def _log_count(level):
-    """The log10 of the count that a level stands for."""
-    return (level - 0.5) * math.log10(STEP)
+def _make_lots(batches) -> Iterator[pa.RecordBatch]:
+    """Rows of many texts each: lot (its number) and texts (ids, whether to learn from them, and texts)."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
 
+    def row() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for part in held:
+                stream.write_batch(part)
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["lot", "texts"])
 
-def levels_left_out(total: int) -> int:
-    """How many of the lowest levels are too rare for the filter of a corpus with `total` tokens."""
-    return max(0, math.ceil(math.log(max(total, 1) / RESOLUTION) / math.log(STEP)))
+    for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+        held.append(batch)
+        size += pc.sum(pc.binary_length(batch.column("text"))).as_py()
+        if size >= LOT_BYTES:
+            yield row()
+            number, held, size = number + 1, [], 0
+    if held:
+        yield row()
 
 
-def build_filter(counts: DataFrame, left_out: int) -> np.ndarray:
-    """The filter's blocks for all words and pairs above the levels left out, built block by block on the executors."""
-    entries = counts.select("key", (_level(F.col("n")) - left_out).alias("level")).where("level > 0")
-    n_blocks = math.ceil((entries.agg(F.sum("level")).first()[0] or 1) * BITS_PER_ENTRY / BLOCK_BITS)
+def _open(texts: bytes) -> pa.Table:
+    return pa.ipc.open_stream(texts).read_all().combine_chunks()
 
-    def place(batches):
-        for batch in batches:
-            rows = _mix(batch.column(0).to_numpy().view(np.uint64)) % np.uint64(n_blocks)
-            yield pa.RecordBatch.from_arrays([pa.array(rows.view(np.int64)), *batch.columns], names=["row", "key", "level"])
 
-    def build(batches):
-        blocks: dict[int, np.ndarray] = {}
+def _cut(keys: np.ndarray, groups: int) -> np.ndarray:
+    """Where each group's share of sorted keys begins, and where the last ends."""
+    group = (keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    return np.searchsorted(group, np.arange(groups + 1, dtype=np.uint64))
+
+
+def _ask(groups: int):
+    """The keys of all words and pairs of each lot, with their counts in the texts to learn from, by group."""
+
+    def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, keys, levels = (c.to_numpy() for c in batch.columns)
-            level = np.arange(levels.sum()) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-            rows = np.repeat(rows, levels)
-            order = np.argsort(rows, kind="stable")
-            places = np.stack(FrequencyFilter.places(np.repeat(keys.view(np.uint64), levels), level))[:, order]
-            names, starts = np.unique(rows[order], return_index=True)
-            for name, bits in zip(names.tolist(), np.split(places, starts[1:], axis=1)):
-                if name not in blocks:
-                    blocks[name] = np.zeros(BLOCK_BITS // 8, np.uint8)
-                whole = np.unpackbits(blocks[name], bitorder="little")
-                whole[bits.ravel().astype(np.int64)] = 1
-                blocks[name] = np.packbits(whole, bitorder="little")
-        for name, block in blocks.items():
-            yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([block.tobytes()])], names=["row", "bits"])
-
-    placed = entries.mapInArrow(place, "row long, key long, level long").repartition("row")
-    out = np.zeros((n_blocks, BLOCK_BITS // 8), np.uint8)
-    for row, bits in placed.mapInArrow(build, "row long, bits binary").toLocalIterator():
-        out[row] = np.frombuffer(bits, np.uint8)
-    return out
-
-
-def score_texts(spark: SparkSession, docs: DataFrame, training: Column) -> DataFrame:
-    """The log10 probability of every whole text, learnt from the rows where `training` holds.
+            for lot, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                table = _open(texts.as_py())
+                t = tokenize(table["text"].combine_chunks())
+                learnt = np.repeat(table["training"].to_numpy(zero_copy_only=False), t.sizes)
+                out = []
+                for keys, tokens in ((t.words, t.word), (t.pairs, t.pair)):
+                    counts, cuts = np.bincount(tokens[learnt], minlength=len(keys)), _cut(keys, groups)
+                    steps = np.diff(keys, prepend=np.uint64(0))
+                    out.append([pack(steps[a:b]) for a, b in zip(cuts, cuts[1:])])
+                    out.append([pack(counts[a:b]) for a, b in zip(cuts, cuts[1:])])
+                    # The first step of each group leads from the last key of the group before.
+                    out.append([int(keys[a - 1].view(np.int64)) if a else 0 for a in cuts[:-1]])
+                columns = [pa.array(c) for c in (range(groups), [lot] * groups, *out)]
+                yield pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in QUESTION.split(", ")])
 
-    Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
-    training), train_tokens, base_score (single tokens with 0.1 added to each
-    exact count) and score. The score mixes a word's own frequency with that of
-    its pair with the word before, down to pairs seen once. A word never seen
-    has the probability that base_score gives it. A missing text is the empty
-    text, which is one end.
-
-    Frequent words and pairs are read from a broadcast Bloom filter, and exact
-    counts of common words are broadcast as well. All others are looked up per
-    text by a join with the table of counts, so nothing that a task holds grows
-    with the vocabulary.
-    """
-    counts = written(spark, count_ngrams(docs.where(training)), "ngram-counts")
-    words = counts.where("word IS NOT NULL")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common_rows = words.where(F.col("n") * COMMON >= total).select("word", "n").toLocalIterator()
-    common = spark.sparkContext.broadcast({row.word.encode(): row.n for row in common_rows})
-    left_out = levels_left_out(total)
-    frequencies = spark.sparkContext.broadcast(build_filter(counts, left_out))
-    norm = math.log10(total + 0.1 * (distinct + 1))
-    lines = docs.select("doc_id", text_of().alias("text")).mapInArrow(
-        _scorer(common, frequencies, left_out, total, norm),
-        "row long, text struct<doc_id: long, n_tokens: long, n_known: long, base: double, score: double>,"
-        " word string, key long, n int, role byte, slot int, part float",
-    )
-    # Common words are never looked up, and pairs in the filter only where it gave no answer.
-    model = counts.select(F.col("key").alias("found_key"), F.col("word").alias("found_word"), F.col("n").alias("total"))
-    same = (F.col("key") == F.col("found_key")) & F.col("word").eqNullSafe(F.col("found_word"))
-    log_count = _log_count(_level(F.col("total")))
-    whole_pair = (F.col("role") == PAIR) & (F.col("slot") == 0)
-    is_word = F.col("role") == WORD
-    # Unseen words are part of the text's own row, so a word that is found adds the difference.
-    base = F.when(is_word, F.col("n") * (F.log10(F.col("total") + 0.1) + 1))
-    score = F.when(is_word & (F.col("part") != 0), F.col("n") * (log_count + F.col("part")))
-    score = score.when(whole_pair, F.col("n") * F.log10(1 + F.pow(F.lit(10.0), F.col("part") + log_count)))
-    parts = (
-        lines.join(model, same, "left")
-        .where("total IS NOT NULL OR text IS NOT NULL")
-        .groupBy("row", "slot")
-        .agg(
-            F.max("text.doc_id").alias("doc_id"),
-            F.sum("text.n_tokens").alias("n_tokens"),
-            F.sum(F.coalesce("text.n_known", F.when(is_word, F.col("n")))).alias("n_known"),
-            F.sum(F.coalesce("text.base", base)).alias("base"),
-            F.sum(F.coalesce("text.score", score)).alias("score"),
-            # A pair with a rare word: its count over those of its rare words, each from a row of its own.
-            F.max(F.when(F.col("role") == PAIR, F.col("n"))).alias("times"),
-            F.sum(F.col("part") + F.when(F.col("role") == PAIR, log_count).otherwise(-log_count)).alias("ratio"),
-        )
-    )
-    rare_pair = F.when(F.col("times") > 0, F.col("times") * F.log10(1 + F.pow(F.lit(10.0), "ratio"))).otherwise(0.0)
-    return (
-        parts.groupBy("row")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum("n_known").alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            F.sum("base").alias("base_score"),
-            F.sum(F.when(F.col("slot") == 0, F.col("score")).otherwise(rare_pair)).alias("score"),
-        )
-        .drop("row")
-    )
+    return run
 
 
-# What a row to be looked up is: a word of the text, a pair, or a rare word of a pair.
-WORD, PAIR, PART = 1, 2, 3
+QUESTION = (
+    "group long, lot long, words binary, word_counts binary, word_start long, "
+    "pairs binary, pair_counts binary, pair_start long"
+)
+ANSWER = "group long, lot long, words binary, pairs binary, tokens long, different long"
 
 
-def _scorer(common: Broadcast, frequencies: Broadcast, left_out: int, total: int, norm: float):
-    """For each text a row with what is known of it at once, and a row for each word and pair to be looked up.
+def _answer(questions: pa.Table) -> pa.Table:
+    """Exact counts of the words in question, and the levels of the pairs, over all lots.
 
-    The first kind has a word that no text can hold, and a key of its own that
-    spreads these rows in the join as well. `part` is what a looked-up count is
-    put together with, as a log10. Pairs whose two words are in the filter have
-    slot 0; the others have a slot each, which they share with their rare words.
+    The first row also has the group's number of tokens and of different words.
     """
-    names = ["row", "text", "word", "key", "n", "role", "slot", "part"]
-    text_names = ["doc_id", "n_tokens", "n_known", "base", "score"]
-    log_total = math.log10(max(total, 1))
-    log_own = math.log10(1 - PAIR_SHARE)
-    log_mix = math.log10(PAIR_SHARE) - log_own + log_total
-
-    def lookups(rows, words, keys, n, role, slot, part):
-        m = len(rows)
-        columns = [rows, None, words, keys.view(np.int64), n.astype(np.int32), np.full(m, role, np.int8), slot.astype(np.int32), part.astype(np.float32)]
-        kind = pa.struct([(c, pa.int64()) for c in text_names[:3]] + [(c, pa.float64()) for c in text_names[3:]])
-        arrays = [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns]
-        arrays[1] = pa.nulls(m, kind)
-        arrays[2] = pa.nulls(m, pa.string()) if words is None else words
-        return pa.RecordBatch.from_arrays(arrays, names=names)
-
-    def run(batches):
-        counts, model = common.value, FrequencyFilter(frequencies.value)
-        row = TaskContext.get().partitionId() << 40
-        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            t = tokenize(batch.column(1))
-            n, size = batch.num_rows, len(t.words)
-            of = np.repeat(np.arange(n), t.sizes)
-            ids = row + np.arange(n)
-            row += n
-            known = np.fromiter((counts.get(w, 0) for w in t.words), np.int64, size)
-            levels = model.levels(t.keys)
-            frequent = levels > 0
-            log_count = np.where(frequent, _log_count(levels + left_out), 0.0)
-            base = np.where(known > 0, np.log10(known + 0.1), -1.0) - norm
-            own = log_own + np.where(frequent, log_count - log_total, -1.0 - norm)
-
-            # Each pair of a text once, with how often it stands there.
-            before = np.append(size - 1, t.codes[:-1])
-            pairs, times = np.unique((of * size + before) * size + t.codes, return_counts=True)
-            pair_of, first, second = pairs // size // size, pairs // size % size, pairs % size
-            keys = _pair_keys(t.keys[first], t.keys[second])
-            both = frequent[first] & frequent[second]
-            pair_levels = np.zeros(len(pairs), np.int64)
-            pair_levels[both] = model.levels(keys[both])
-            # No pair is more frequent than its words.
-            pair_levels = np.minimum(pair_levels, np.minimum(levels[first], levels[second]))
-            part = log_mix - log_count[first] - log_count[second]
-            here = pair_levels > 0
-            gain = np.where(here, times * np.log10(1 + 10 ** (part + _log_count(pair_levels + left_out))), 0.0)
-
-            per_text = [np.bincount(of, w[t.codes], n) for w in (known > 0, base, own)]
-            per_text[2] += np.bincount(pair_of, gain, n)
-            values = [batch.column(0), t.sizes.astype(np.int64), per_text[0].astype(np.int64), *per_text[1:]]
-            text = pa.StructArray.from_arrays([pa.array(v) if isinstance(v, np.ndarray) else v for v in values], text_names)
-            none, zero = pa.array([" "] * n), np.zeros(n, np.int32)
-            own_keys = _mix(ids.astype(np.uint64)).view(np.int64)
-            columns = [ids, text, none, own_keys, zero, zero.astype(np.int8), zero, zero.astype(np.float32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns], names=names)
-
-            spelled = pa.array(t.words, pa.binary()).cast(pa.string())
-            other = known[t.codes] == 0
-            words, often = np.unique(of[other] * size + t.codes[other], return_counts=True)
-            code = words % size
-            # A word in the filter has its part of the score already.
-            rest = np.where(frequent[code], 0.0, norm + 1 - log_total)
-            yield lookups(ids[words // size], spelled.take(pa.array(code)), t.keys[code], often, WORD, np.zeros(len(code)), rest)
-            if left_out:  # else the filter holds every pair that was ever seen
-                slot = np.where(both, 0, np.arange(1, len(pairs) + 1))
-                yield lookups(ids[pair_of[~here]], None, keys[~here], times[~here], PAIR, slot[~here], part[~here])
-                for word in (first, second):
-                    rare = np.flatnonzero(~frequent[word])
-                    code = word[rare]
-                    yield lookups(ids[pair_of[rare]], spelled.take(pa.array(code)), t.keys[code], times[rare], PART, slot[rare], np.zeros(len(rare)))
+    rows, out = questions.to_pylist(), []
+    for kind in ("word", "pair"):
+        steps = [unpack(r[kind + "s"]).view(np.uint64) for r in rows]
+        keys = [np.cumsum(s) + np.array(r[kind + "_start"]).view(np.uint64) for s, r in zip(steps, rows)]
+        different, place = np.unique(np.concatenate(keys), return_inverse=True)
+        # Sums of whole numbers below 2^53 are exact in doubles.
+        totals = np.bincount(place, np.concatenate([unpack(r[kind + "_counts"]) for r in rows]), len(different)).astype(np.int64)
+        if kind == "word":
+            sums = [int(totals.sum()), int((totals > 0).sum())]
+        else:
+            totals = FrequencyFilter(different, totals).levels(different)
+        out.append([pack(a) for a in np.split(totals[place], np.cumsum([len(k) for k in keys])[:-1])])
+    first = np.arange(len(rows)) == 0
+    columns = [questions["group"], questions["lot"], *out, first * sums[0], first * sums[1]]
+    return pa.table(columns, [f.split()[0] for f in ANSWER.split(", ")])
+
+
+def score_texts(spark: SparkSession, docs: DataFrame, training: Column, pair_share: float = PAIR_SHARE) -> DataFrame:
+    """The log10 probability of every whole text, learnt from the rows where `training` holds.
 
-    return run
+    Returns doc_id, n_tokens (words and one end), n_known (tokens seen in
+    training), train_tokens, base_score and score. `base_score` looks at single
+    tokens, with 0.1 added to each exact count. `score` takes the word before into
+    account: `pair_share` of a word's probability is the share of its pair among
+    all that follows the word before it, the rest is what base_score gives it.
+    Pairs seen once are part of the model, and no pair or word is too rare for it.
+
+    A missing text is the empty text, which is one end. Repeated rows count and
+    are scored each time. Without training texts all tokens have probability 1 in
+    both scores. Other columns are ignored.
+
+    Texts are stored in lots. Each lot asks for the keys of its words and pairs,
+    packed and sorted, once for each group of keys. The task of a group sums the
+    counts that came with the questions, puts those of pairs into a filter and
+    answers from there. So what is shuffled grows with the texts alone, and what
+    a task holds does not grow with the vocabulary.
+    """
+    source = docs.select("doc_id", F.coalesce(training, F.lit(False)).alias("training"), text_of().alias("text"))
+    lots = written(spark, source.mapInArrow(_make_lots, "lot long, texts binary"), "text-lots")
+    characters = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    groups = math.ceil(characters / CHARACTERS_PER_GROUP) or 1
+    asked = lots.mapInArrow(_ask(groups), QUESTION).groupBy("group")
+    answers = written(spark, asked.applyInArrow(_answer, ANSWER), "text-lot-answers")
+    total, different = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("different"), F.lit(0))).first()
+
+    def score(lot: pa.Table, replies: pa.Table) -> pa.Table:
+        table = _open(lot["texts"][0].as_py())
+        t = tokenize(table["text"].combine_chunks())
+        replies = replies.sort_by("group")
+        words, levels = (np.concatenate([unpack(v) for v in replies[c].to_pylist()]) for c in ("words", "pairs"))
+        alone = np.log10(words + 0.1) - math.log10(total + 0.1 * (different + 1))
+        before, pair = words[t.before], np.minimum(_count(levels)[t.pair], words[t.before])
+        # After a word that was never seen, only the frequencies of single words count.
+        share = np.where(before > 0, pair_share, 0.0)
+        mixed = np.log10((1 - share) * 10 ** alone[t.word] + share * pair / np.maximum(before, 1))
+        text = np.repeat(np.arange(len(t.sizes)), t.sizes)
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(text, values, len(t.sizes))
+
+        known = per_text(words[t.word] > 0).astype(np.int64)
+        columns = [table["doc_id"], t.sizes.astype(np.int64), known, np.full(len(known), total), per_text(alone[t.word]), per_text(mixed)]
+        return pa.table(columns, ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (
+        lots.groupBy("lot")
+        .cogroup(answers.groupBy("lot"))
+        .applyInArrow(
+            score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+        )
+    )
