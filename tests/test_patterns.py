@@ -10,7 +10,7 @@ from itertools import combinations
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import functions as F
 
-from trailmark.operators.patterns import frequent_journeys
+from trailmark.operators.patterns import frequent_journeys, next_page_by_history
 from trailmark.operators.sessions import session_paths
 from trailmark.plans import reports
 
@@ -58,3 +58,47 @@ def test_equal_to_the_pattern_miner(spark, data_root):
     want = {(" → ".join(p for (p,) in r.sequence), r.freq) for r in mined.collect() if len(r.sequence) > 1 and r.freq >= least}
     got = reports.frequent_journeys(spark, folder).collect()
     assert {(r.path, r.sessions) for r in got} == want and want
+
+
+def _plain_histories(paths, min_support, lift):
+    """(history, length, next page, probability, support) by counting every run of pages."""
+    counts = Counter()
+    for path in paths:
+        for end in range(1, len(path)):
+            for start in range(end):
+                counts[tuple(path[start:end]), path[end]] += 1
+    support, best = Counter(), {}
+    for (run, _), n in counts.items():
+        support[run] += n
+    for (run, page), n in counts.items():
+        best[run] = min(best.get(run, (0, "")), (-n, page))
+    rows = set()
+    for run, (n, page) in best.items():
+        rest = run[1:]
+        if not rest or (support[run] >= min_support and -n * support[rest] >= lift * counts[rest, page] * support[run]):
+            rows.add((" → ".join(run), len(run), page, -n / support[run], support[run]))
+    return rows
+
+
+def test_histories_equal_counting_every_run(spark):
+    chance = random.Random(9)
+    paths = []
+    for _ in range(120):
+        path = ["/a"]
+        while chance.random() < 0.85:
+            # After /a and /b the next page is mostly /c, after /c and /b mostly /d.
+            usual = {("/a", "/b"): "/c", ("/c", "/b"): "/d"}.get(tuple(path[-2:]))
+            path.append(usual if usual and chance.random() < 0.8 else chance.choice(["/a", "/b", "/c", "/d"]))
+        paths.append(path)
+    rows = [(f"s{s}", i, page, 0.0) for s, path in enumerate(paths) for i, page in enumerate(path)]
+    rows += [(f"s{s}", 0, None, 0.0) for s in range(50)]
+    got = next_page_by_history(spark.createDataFrame(rows, SCHEMA), min_support=6, lift=1.5).collect()
+    want = _plain_histories(paths, 6, 1.5)
+    assert {tuple(r) for r in got} == want and len(got) == len(want) and max(r.length for r in got) > 2
+
+
+def test_histories_of_a_whole_table(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    paths = session_paths(reports.load_hits(spark, folder)).select(F.filter("page_paths", lambda p: p.isNotNull()))
+    want = _plain_histories([p for (p,) in paths.collect()], 50, 1.5)
+    assert {tuple(r) for r in reports.next_page_by_history(spark, folder).collect()} == want

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.operators.quantiles import exact_quantiles
+from trailmark.operators.sessions import session_flags, session_measures
 
 
 def conversion_by(sessions: DataFrame, dim: str) -> DataFrame:
@@ -174,3 +175,46 @@ def conversion_drivers(sessions: DataFrame) -> DataFrame:
     stats = stats.withColumn("strength", F.sqrt(F.col("chi_square") / F.nullif(F.col("sessions"), F.lit(0))))
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("strength"), "attribute")).cast("long").alias("rank")
     return stats.select(rank, "attribute", "segments", "sessions", "chi_square", "strength")
+
+
+def conversion_change_drivers(hits: DataFrame, split: str, min_share: float = 0.01) -> DataFrame:
+    """What a change in conversion between two periods is due to, by segment.
+
+    `split` is a UTC date; sessions that begin earlier are `before`, the others
+    `after`. A segment fixes one or more of the DRIVER_ATTRIBUTES. Its change in
+    traffic share, at its mean rate against the site's, is the `mix_effect`; its
+    change in rate, at its mean share, is the `rate_effect`. Over all segments of
+    the same attributes both add up to the site's change. Only segments with at
+    least `min_share` of either period are returned, and none if a period is empty.
+
+    Sessions are first counted by all attributes together, so the combinations
+    are formed from a small table.
+    """
+    begins = F.min("visit_start_time").alias("begins")
+    sessions = session_flags(hits.groupBy("session_id").agg(*session_measures(), begins))
+    later = F.unix_seconds("begins") >= F.unix_seconds(F.to_timestamp(F.lit(f"{split}T00:00:00Z")))
+    ones = {"n_before": ~later, "n_after": later, "won_before": ~later & F.col("converted"), "won_after": later & F.col("converted")}
+    cells = sessions.groupBy(*DRIVER_ATTRIBUTES).agg(*[F.count_if(c).alias(name) for name, c in ones.items()])
+    names = [
+        F.when(
+            F.grouping(a) == 0, F.concat(F.lit(f"{a}="), F.coalesce(F.col(a).cast("string"), F.lit("(null)")))
+        ).alias(f"part_{a}")
+        for a in DRIVER_ATTRIBUTES
+    ]
+    sums = cells.cube(*DRIVER_ATTRIBUTES).agg(*names, *[F.sum(c).alias(c) for c in ones])
+    segments = sums.select(F.concat_ws(" & ", *[f"part_{a}" for a in DRIVER_ATTRIBUTES]).alias("segment"), *ones)
+    site = F.broadcast(cells.agg(*[F.sum(c).alias(f"all_{c}") for c in ones]).where("all_n_before > 0 AND all_n_after > 0"))
+    rows = segments.where("segment != ''").join(site)
+    periods = ("before", "after")
+    rows = rows.withColumns(
+        {f"share_{p}": F.col(f"n_{p}") / F.col(f"all_n_{p}") for p in periods}
+        | {f"rate_{p}": F.try_divide(f"won_{p}", f"n_{p}") for p in periods}
+    )
+    before, after = F.coalesce("rate_before", "rate_after"), F.coalesce("rate_after", "rate_before")
+    mean = (F.col("all_won_before") / F.col("all_n_before") + F.col("all_won_after") / F.col("all_n_after")) / 2
+    mix = (F.col("share_after") - F.col("share_before")) * ((before + after) / 2 - mean)
+    rate = (after - before) * (F.col("share_before") + F.col("share_after")) / 2
+    rows = rows.where((F.col("share_before") >= min_share) | (F.col("share_after") >= min_share))
+    return rows.select(
+        "segment", "share_before", "share_after", "rate_before", "rate_after", mix.alias("mix_effect"), rate.alias("rate_effect")
+    )

@@ -1,10 +1,11 @@
-"""Page sequences that many sessions follow, grown page by page over what is left of each session."""
+"""Patterns of several pages: sequences that many sessions follow, and what comes next after a history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trailmark.operators.journeys import page_transitions
 from trailmark.operators.sequence import session_steps
 from trailmark.schema import PATH_ARROW
 from trailmark.session import written_once
@@ -61,3 +62,84 @@ def frequent_journeys(hits: DataFrame, min_support: float = 0.01) -> DataFrame:
         (F.col("sessions") / F.lit(total)).alias("support"),
         "converted_sessions",
     )
+
+
+def next_page_by_history(hits: DataFrame, min_support: int = 50, lift: float = 1.5) -> DataFrame:
+    """The most probable next page after the pages before it, as far back as that says more.
+
+    A history is a run of adjacent pages of a session, missing ones passed over.
+    Every single page with a next one has a row. A longer history has one if it
+    occurs at least `min_support` times with a page after it and makes its next
+    page at least `lift` times as probable as the history without its first page
+    does. Returns `history` (pages joined by arrows), `length`, `next_page` (of
+    equally probable ones the smallest), `probability` and `support`.
+
+    Histories grow backwards by one page a round. Only those with enough support
+    are extended, as a longer history can't occur more often. Each place in a
+    session stays a row of its own, so no session has to fit into one.
+    """
+    steps = written_once(page_transitions(hits.where("pagePath_clean IS NOT NULL")), "page-steps")
+    earlier = steps.select("session_id", F.col("step").alias("at"), F.col("from_page").alias("page"))
+    found = steps.select("session_id", "step", F.array("from_page").alias("pages"), F.col("to_page").alias("next_page"))
+    results, shorter, length = None, None, 1
+    while True:
+        # One row for each history and next page.
+        counts = found.groupBy("pages", "next_page").agg(F.count("*").alias("n"))
+        counts = counts.withColumn("support", F.sum("n").over(Window.partitionBy("pages")))
+        if length > 1:
+            counts = counts.where(F.col("support") >= min_support)
+        counts = written_once(counts, "history-counts")
+        best = counts.groupBy("pages", "support").agg(F.min(F.struct(-F.col("n"), "next_page")).getField("next_page").alias("next_page"))
+        best = best.join(counts.select("pages", "next_page", "n"), ["pages", "next_page"])
+        if length > 1:
+            known = shorter.select(
+                F.col("pages").alias("rest"), "next_page", F.col("n").alias("rest_n"), F.col("support").alias("rest_support")
+            )
+            best = best.withColumn("rest", F.slice("pages", 2, length - 1)).join(known, ["rest", "next_page"])
+            # Whole numbers on both sides, so that exactly `lift` times as probable counts.
+            best = best.where(F.col("n") * F.col("rest_support") >= lift * F.col("rest_n") * F.col("support"))
+        best = best.select("pages", "next_page", "n", "support")
+        results = best if results is None else results.unionByName(best)
+        frequent = counts.where(F.col("support") >= min_support).select("pages").distinct()
+        if frequent.isEmpty():
+            break
+        longer = found.join(frequent, "pages", "left_semi").withColumn("at", F.col("step") - length)
+        longer = longer.join(earlier, ["session_id", "at"])
+        pages = F.concat(F.array("page"), "pages").alias("pages")
+        found = written_once(longer.select("session_id", "step", pages, "next_page"), "histories")
+        shorter, length = counts, length + 1
+    return results.select(
+        F.array_join("pages", PATH_ARROW).alias("history"),
+        F.size("pages").cast("long").alias("length"),
+        "next_page",
+        (F.col("n") / F.col("support")).alias("probability"),
+        "support",
+    )
+
+
+def related_pages(hits: DataFrame, k: int = 5) -> DataFrame:
+    """For every page the `k` pages most often viewed in the same sessions.
+
+    `similarity` is the share of sessions with both pages among those with either.
+    Ties go to more shared sessions, then to the smaller page. Returns `page`,
+    `rank`, `related_page`, `shared_sessions` and `similarity`; pages that are
+    always viewed alone have no rows.
+
+    Views are reduced to one row per session and page before they are paired, and
+    pairs are counted where they are formed. A session with very many pages is
+    paired page by page, not held in one row.
+    """
+    views = hits.where("pagePath_clean IS NOT NULL").select("session_id", F.col("pagePath_clean").alias("page")).distinct()
+    views = written_once(views, "session-views")
+    sessions = views.groupBy("page").agg(F.count("*").alias("n"))
+    other = views.select("session_id", F.col("page").alias("related_page"))
+    # Each pair is counted once, then read in both directions.
+    pairs = views.join(other, "session_id").where("page < related_page").groupBy("page", "related_page")
+    pairs = written_once(pairs.agg(F.count("*").alias("shared_sessions")), "page-pairs")
+    turned = pairs.select(F.col("related_page").alias("page"), F.col("page").alias("related_page"), "shared_sessions")
+    both = pairs.unionByName(turned).join(sessions, "page")
+    both = both.join(sessions.select(F.col("page").alias("related_page"), F.col("n").alias("related_n")), "related_page")
+    both = both.withColumn("similarity", F.col("shared_sessions") / (F.col("n") + F.col("related_n") - F.col("shared_sessions")))
+    order = Window.partitionBy("page").orderBy(F.desc("similarity"), F.desc("shared_sessions"), "related_page")
+    ranked = both.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
+    return ranked.select("page", "rank", "related_page", "shared_sessions", "similarity")

@@ -119,3 +119,38 @@ def page_value(hits: DataFrame, current: DataFrame) -> DataFrame:
     joined = viewed.distinct().join(current.select(*SESSION_KEY, revenue), list(SESSION_KEY))
     agg = joined.groupBy("pagePath_clean").agg(F.count(F.lit(1)).alias("sessions"), F.sum("revenue_usd").alias("revenue_usd"))
     return agg.withColumn("page_value", F.col("revenue_usd") / F.col("sessions"))
+
+
+def revenue_as_known(totals: DataFrame, ages: tuple[int, ...] = (2, 7, 30)) -> DataFrame:
+    """What the exports showed of each channel's revenue some days after each visit.
+
+    Joins every session as of `visitStartTime` plus each age (in days): its
+    latest export up to then is what was known. Channel and start are those of
+    the current summary. Returns sessions, known sessions, transactions and
+    revenue as known, final revenue and the known share of it, by `channel_group`
+    and `age_days`. Exports and current summaries meet on the session key, and of
+    each age only one value per session goes on.
+    """
+    current = latest_exports(totals).select(
+        *SESSION_KEY, "channel_group", "visitStartTime", known_revenue().alias("final_revenue_usd")
+    )
+    exports = totals.select(*SESSION_KEY, F.unix_micros("exported_at").alias("at"), "transactions", known_revenue().alias("revenue_usd"))
+    joined = exports.join(current, list(SESSION_KEY))
+    value = F.struct(F.coalesce("transactions", F.lit(0)).alias("transactions"), "revenue_usd")
+
+    def known(age: int) -> Column:
+        limit = (F.col("visitStartTime") + F.lit(age * 86_400)) * 1_000_000
+        return F.max(F.when(F.col("at") <= limit, F.struct("at", value.alias("value")))).getField("value")
+
+    sessions = joined.groupBy(*SESSION_KEY, "channel_group", "final_revenue_usd").agg(
+        F.array(*[F.struct(F.lit(age).cast("long").alias("age_days"), known(age).alias("known")) for age in ages]).alias("ages")
+    )
+    rows = sessions.select("channel_group", "final_revenue_usd", F.explode("ages").alias("a"))
+    agg = rows.groupBy("channel_group", F.col("a.age_days").alias("age_days")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count("a.known").alias("known_sessions"),
+        F.coalesce(F.sum("a.known.transactions"), F.lit(0)).cast("long").alias("transactions"),
+        F.coalesce(F.sum("a.known.revenue_usd"), F.lit(0.0)).alias("revenue_usd"),
+        F.sum("final_revenue_usd").alias("final_revenue_usd"),
+    )
+    return agg.withColumn("known_share", F.try_divide("revenue_usd", "final_revenue_usd"))

@@ -199,6 +199,40 @@ PAGEVIEW_SESSIONS_SQL = with_ctes(
 )
 
 
+def rolling_active_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Visitors active in the last 1, 7 and 28 days, for every day."""
+    return visitors.rolling_active_visitors(load_hits(spark, folder), windows=(1, 7, 28))
+
+
+ROLLING_ACTIVE_VISITORS_SQL = with_ctes(
+    CLEAN_HITS_CTE,
+    ", d AS (SELECT DISTINCT fullVisitorId AS v, CAST(visit_start_time AT TIME ZONE 'UTC' AS DATE) AS a "
+    "FROM hits WHERE fullVisitorId IS NOT NULL), "
+    "c AS (SELECT CAST(unnest(generate_series(min(a), max(a), INTERVAL 1 DAY)) AS DATE) AS day FROM d) "
+    "SELECT day, count(DISTINCT v) FILTER (WHERE a = day) AS active_1, count(DISTINCT v) FILTER (WHERE a > day - 7) AS active_7, "
+    "count(DISTINCT v) AS active_28 FROM c LEFT JOIN d ON a <= day AND a > day - 28 GROUP BY day",
+)
+
+
+def time_to_first_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """How long visitors take from their first visit to their first conversion, by channel."""
+    return visitors.time_to_first_conversion(load_hits(spark, folder))
+
+
+TIME_TO_FIRST_CONVERSION_SQL = with_ctes(
+    SESSIONS_CTE,
+    ", o AS (SELECT session_id, fullVisitorId AS v, first_start AS a, channel, converted FROM sessions WHERE fullVisitorId IS NOT NULL), "
+    "f AS (SELECT v, min(a) AS since, first(coalesce(channel, '(none)') ORDER BY a, session_id) AS channel, "
+    "min(a) FILTER (WHERE converted) AS won FROM o GROUP BY v), "
+    "t AS (SELECT channel, won IS NOT NULL AS won, CAST(floor((epoch(coalesce(won, (SELECT max(visit_start_time) FROM hits))) "
+    "- epoch(since)) / 86400) AS BIGINT) AS day FROM f WHERE channel <> '(none)'), "
+    "r AS (SELECT c.channel, c.day, count(*) AS at_risk, count(*) FILTER (WHERE t.won AND t.day = c.day) AS converted "
+    "FROM (SELECT DISTINCT channel, day FROM t WHERE won) c JOIN t ON t.channel = c.channel AND t.day >= c.day GROUP BY ALL) "
+    "SELECT channel, day, at_risk, converted, "
+    "product(1 - converted / at_risk) OVER (PARTITION BY channel ORDER BY day) AS unconverted_share FROM r",
+)
+
+
 # --- exported summaries ---------------------------------------------------
 
 
@@ -271,6 +305,25 @@ CAMPAIGN_PERFORMANCE_SQL = (
 )
 
 
+def revenue_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per channel as the exports showed it 2, 7 and 30 days after each visit."""
+    return totals.revenue_as_known(read_visit_totals(spark, folder), ages=(2, 7, 30))
+
+
+REVENUE_AS_KNOWN_SQL = (
+    "WITH e AS (SELECT fullVisitorId AS v, visitId AS i, exported_at AS seen, visitStartTime AS start, channel_group, "
+    "coalesce(transactions, 0) AS t, CASE WHEN revenue_usd IS NULL OR isnan(revenue_usd) THEN 0.0 ELSE revenue_usd END AS r "
+    "FROM (SELECT DISTINCT * FROM visit_totals)), "
+    "c AS (SELECT * FROM e QUALIFY row_number() OVER (PARTITION BY v, i ORDER BY seen DESC) = 1), "
+    "a AS (SELECT c.*, CAST(unnest([2, 7, 30]) AS BIGINT) AS age_days FROM c), "
+    "k AS (SELECT a.v, a.i, a.age_days, e.t, e.r FROM a JOIN e ON a.v = e.v AND a.i = e.i AND epoch_us(e.seen) <= (a.start + a.age_days * 86400) * 1000000 "
+    "QUALIFY row_number() OVER (PARTITION BY a.v, a.i, a.age_days ORDER BY e.seen DESC) = 1) "
+    "SELECT channel_group, age_days, count(*) AS sessions, count(k.t) AS known_sessions, CAST(coalesce(sum(k.t), 0) AS BIGINT) AS transactions, "
+    "coalesce(sum(k.r), 0.0) AS revenue_usd, sum(a.r) AS final_revenue_usd, "
+    "coalesce(sum(k.r), 0.0) / nullif(sum(a.r), 0.0) AS known_share FROM a LEFT JOIN k USING (v, i, age_days) GROUP BY ALL"
+)
+
+
 # --- data quality ------------------------------------------------------------
 
 

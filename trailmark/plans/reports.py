@@ -667,6 +667,29 @@ def frequent_journeys(spark: SparkSession, folder: str) -> DataFrame:
     return patterns.frequent_journeys(load_hits(spark, folder), min_support=0.01)
 
 
+def next_page_by_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The most likely next page after the last pages of a session, from as many pages back as that helps."""
+    return patterns.next_page_by_history(load_hits(spark, folder))
+
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every page the five pages most often viewed in the same sessions."""
+    return patterns.related_pages(load_hits(spark, folder), k=5)
+
+
+RELATED_PAGES_SQL = with_ctes(
+    CLEAN_HITS_CTE,
+    ", v AS (SELECT DISTINCT session_id, pagePath_clean AS page FROM hits WHERE pagePath_clean IS NOT NULL), "
+    "n AS (SELECT page, count(*) AS n FROM v GROUP BY page), "
+    "p AS (SELECT a.page, b.page AS related_page, count(*) AS shared_sessions FROM v a JOIN v b USING (session_id) "
+    "WHERE a.page <> b.page GROUP BY ALL), "
+    "s AS (SELECT p.*, shared_sessions / (a.n + b.n - shared_sessions) AS similarity FROM p "
+    "JOIN n a ON a.page = p.page JOIN n b ON b.page = p.related_page) "
+    "SELECT page, row_number() OVER (PARTITION BY page ORDER BY similarity DESC, shared_sessions DESC, related_page) AS rank, "
+    "related_page, shared_sessions, similarity FROM s QUALIFY rank <= 5",
+)
+
+
 # --- previews -------------------------------------------------------------
 
 
@@ -716,3 +739,31 @@ CONVERSION_DRIVERS_SQL = with_ctes(
     "SELECT row_number() OVER (ORDER BY sqrt(chi_square / sessions) DESC NULLS LAST, attribute) AS rank, attribute, segments, "
     "sessions, chi_square, sqrt(chi_square / sessions) AS strength FROM r",
 )
+
+
+def conversion_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Why conversion since February 2017 differs from before: segments that changed in traffic share or in rate."""
+    return conversion.conversion_change_drivers(load_hits(spark, folder), split="2017-02-01")
+
+
+def _segment_sql() -> str:
+    parts = ", ".join(
+        f"CASE WHEN grouping({a}) = 0 THEN '{a}=' || coalesce(CAST({a} AS VARCHAR), '(null)') END" for a in conversion.DRIVER_ATTRIBUTES
+    )
+    return f"concat_ws(' & ', {parts})"
+
+
+CONVERSION_CHANGE_DRIVERS_SQL = with_ctes(
+    SESSIONS_CTE,
+    ", p AS (SELECT *, first_start >= TIMESTAMPTZ '2017-02-01 00:00:00+00' AS later FROM sessions), "
+    f"g AS (SELECT {_segment_sql()} AS segment, count_if(NOT later) AS n0, count_if(later) AS n1, "
+    "count_if(NOT later AND converted) AS w0, count_if(later AND converted) AS w1 "
+    f"FROM p GROUP BY CUBE ({', '.join(conversion.DRIVER_ATTRIBUTES)})), "
+    "s AS (SELECT n0 AS a0, n1 AS a1, (w0 / n0 + w1 / n1) / 2 AS m FROM g WHERE segment = ''), "
+    "r AS (SELECT segment, n0 / a0 AS share_before, n1 / a1 AS share_after, w0 / nullif(n0, 0) AS rate_before, "
+    "w1 / nullif(n1, 0) AS rate_after, m FROM g, s WHERE segment <> '' AND a0 > 0 AND a1 > 0) "
+    "SELECT segment, share_before, share_after, rate_before, rate_after, "
+    "(share_after - share_before) * ((coalesce(rate_before, rate_after) + coalesce(rate_after, rate_before)) / 2 - m) AS mix_effect, "
+    "(coalesce(rate_after, rate_before) - coalesce(rate_before, rate_after)) * (share_before + share_after) / 2 AS rate_effect "
+    "FROM r WHERE share_before >= 0.01 OR share_after >= 0.01",
+)
