@@ -182,3 +182,19 @@ def test_an_interrupted_replacement_is_finished(spark, scratch_dir):
     assert {tuple(r) for r in StoredTable(spark, scratch_dir + "/t", "a string").rows().collect()} == {("x", 1), ("z", 2)}
     table.replace([1], old.limit(0))
     assert [tuple(r) for r in table.rows().collect()] == [("z", 2)]
+
+
+def test_channel_totals_are_right_after_every_batch(spark, folder, scratch_dir):
+    """Sessions change their channel and outcome between batches; a repeated batch changes nothing."""
+    write = hit_streams.keep_channel_totals(scratch_dir)
+    hits = load_hits(spark, folder)
+    received = None
+    for batch_id, batch in enumerate(hits.randomSplit([0.4, 0.3, 0.3], seed=3)):
+        # Every session that the batch touches, with all its hits so far, as the state store delivers it.
+        received = batch if received is None else received.unionByName(batch)
+        changed = received.join(batch.select("session_id").distinct(), "session_id", "left_semi")
+        update = sess.session_metrics(changed).select("session_id", "channel", "converted")
+        for _ in range(2):
+            write(update, batch_id)
+            want = conversion.conversion_by_channel(sess.session_metrics(received))
+            assert same_rows(rows_of(hit_streams.channel_totals(spark, scratch_dir)), rows_of(want))

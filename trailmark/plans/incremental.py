@@ -19,7 +19,7 @@ from trailmark.operators.session_state import STATE_COLUMNS, finalize, merge_sta
 from trailmark.operators.totals import SESSION_KEY, VISIT_TOTALS_COLUMNS, latest_exports, merge_exports
 from trailmark.plans.reports import SESSION_METRICS_BUILD_SQL
 from trailmark.session import run_folder, written_once
-from trailmark.sources.stored_table import StoredTable, read_if_written, visit_period
+from trailmark.sources.stored_table import StoredTable, read_if_written, stored_parts, visit_period
 from trailmark.sources.tables import read_visit_totals, read_web_hits
 
 ORDER_KEY = "struct<o1: boolean, o2: long, o3: boolean, o4: string>"
@@ -40,11 +40,6 @@ def session_period() -> Column:
     return visit_period(F.regexp_extract("session_id", r"_(-?\d+)$", 1).try_cast("long"))
 
 
-def _parts(rows: DataFrame) -> set[int]:
-    """The partitions that rows belong to; there is one for each week at most."""
-    return {r.part for r in rows.select("part").distinct().collect()}
-
-
 class SessionRefresh:
     """A session metrics table maintained from daily batches of hits, kept in `work_dir`.
 
@@ -99,7 +94,7 @@ class SessionRefresh:
         new = partial_state(batch, by=("batch_day",)).withColumn("part", session_period())
         new = written_once(new.select("batch_day", *STATE_COLUMNS, "part"), "session-states")
         same_days = F.col("batch_day").isin(pending)
-        parts = sorted(_parts(new) | _parts(self.states.rows().where(same_days)))
+        parts = sorted({*stored_parts(new), *stored_parts(self.states.rows().where(same_days))})
         self.states.replace(parts, self.states.rows(parts).where(~same_days).unionByName(new))
         merged = finalize(merge_states(self.states.rows(parts)))
         self.sessions.replace(parts, merged.withColumn("part", session_period()))
@@ -144,9 +139,9 @@ class CurrentTotals:
         """
         latest = latest_exports(exports).withColumn("part", visit_period(F.col("visitId")))
         latest = written_once(latest, "latest-exports")
-        known = self.stored.rows(sorted(_parts(latest))).select(*SESSION_KEY, F.col("exported_at").alias("known_at"))
+        known = self.stored.rows(stored_parts(latest)).select(*SESSION_KEY, F.col("exported_at").alias("known_at"))
         newer = latest.join(known, list(SESSION_KEY), "left").where("known_at IS NULL OR exported_at > known_at")
-        parts = sorted(_parts(newer))
+        parts = stored_parts(newer)
         touched = latest.where(F.col("part").isin(parts))
         merged = merge_exports(self.stored.rows(parts), touched).withColumn("part", visit_period(F.col("visitId")))
         self.stored.replace(parts, merged)

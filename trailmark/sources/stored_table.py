@@ -37,6 +37,11 @@ def visit_period(visit_id: Column, days: int = 7) -> Column:
     return F.coalesce(F.floor(visit_id / (DAY_SECONDS * days)).cast("long"), F.lit(-1).cast("long"))
 
 
+def stored_parts(rows: DataFrame) -> list[int]:
+    """The partitions that rows belong to, by their column `part`; there is one for each period at most."""
+    return sorted(r.part for r in rows.select("part").distinct().collect())
+
+
 class StoredTable:
     """A table at `path` on shared storage, partitioned by the column `part`.
 

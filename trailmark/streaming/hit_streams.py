@@ -3,21 +3,24 @@
 Hits are read with the file source from a landing folder, oldest files
 first, a bounded number of files per micro-batch. Each job is a streaming
 aggregation in update mode: Spark keeps the per-key state in its state store
-and checkpoint, and every micro-batch writes the keys it changed to a
-changelog folder of its own (`batch_id=<n>`) through `foreachBatch`. A replay
-of a micro-batch after a restart rewrites exactly that folder, so the
-changelog holds no duplicates; the current table is the newest changelog row
-of each key.
-
-Session-level jobs keep no watermark, because a hit for a session may
-arrive weeks late and must still count; their state is one small row per
-session. Event-time window jobs use a watermark equal to the lateness they
-accept, which also bounds their state.
+and checkpoint, and every micro-batch delivers the new state of the keys it
+changed to `foreachBatch`.
+
+Session-level jobs merge these into a stored table, so it is current after every
+micro-batch. They keep no watermark, because a hit for a session may arrive weeks
+late and must still count; their state is one small row per session.
+
+Event-time window jobs write them to a changelog folder of the micro-batch
+(`batch_id=<n>`). A replay after a restart rewrites exactly that folder, so the
+changelog holds no duplicates; the current table is the newest changelog row of
+each key. Their watermark equals the lateness they accept, which also bounds
+their state.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +29,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trailmark.functions.cleaning import event_time, visit_start_time
 from trailmark.functions.ordering import hit_order_key
-from trailmark.operators.conversion import conversion_by
 from trailmark.operators.hits import clean_hits
-from trailmark.operators.session_state import STATE_COLUMNS, finalize, partial_state
+from trailmark.operators.session_state import finalize, partial_state
+from trailmark.plans.incremental import SESSION_SCHEMA, session_period
 from trailmark.schema import HIT_SCHEMA
+from trailmark.session import written_once
+from trailmark.sources.stored_table import StoredTable, stored_parts
 
 DELIVERED_SCHEMA = T.StructType(HIT_SCHEMA.fields + [T.StructField("received_at", T.TimestampType(), True)])
 
@@ -51,12 +56,17 @@ def _changelog_writer(path: str):
     return write
 
 
-def start_changelog_query(agg: DataFrame, work_dir: str, name: str, available_now: bool = True) -> StreamingQuery:
-    """Run an update-mode aggregation into `<work_dir>/changes`, checkpointed in `<work_dir>/checkpoint`."""
+def start_query(
+    agg: DataFrame, work_dir: str, name: str, write: Callable[[DataFrame, int], None] | None = None, available_now: bool = True
+) -> StreamingQuery:
+    """Run an update-mode aggregation, checkpointed in `<work_dir>/checkpoint`.
+
+    Each micro-batch goes to `write`, by default to a changelog in `<work_dir>/changes`.
+    """
     writer = (
         agg.writeStream.queryName(name)
         .outputMode("update")
-        .foreachBatch(_changelog_writer(os.path.join(work_dir, "changes")))
+        .foreachBatch(write or _changelog_writer(os.path.join(work_dir, "changes")))
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -73,8 +83,8 @@ def latest_rows(spark: SparkSession, work_dir: str, keys: list[str]) -> DataFram
     return latest.select(*keys, *[F.col("r").getField(c).alias(c) for c in values])
 
 
-def _run(agg: DataFrame, work_dir: str, name: str) -> None:
-    query = start_changelog_query(agg, work_dir, name)
+def _run(agg: DataFrame, work_dir: str, name: str, write: Callable[[DataFrame, int], None] | None = None) -> None:
+    query = start_query(agg, work_dir, name, write)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -83,34 +93,92 @@ def _run(agg: DataFrame, work_dir: str, name: str) -> None:
 # --- per-session state -------------------------------------------------------
 
 
-def session_metrics_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-session state; each update is the session's whole state so far."""
-    return partial_state(clean_hits(stream))
+def _replace_sessions(table: StoredTable, updated: DataFrame, parts: list[int]) -> None:
+    """Put the updated sessions in place of the stored ones; other weeks keep their files."""
+    table.replace(parts, table.rows(parts).join(updated, "session_id", "left_anti").unionByName(updated))
+
+
+def merge_sessions(path: str) -> Callable[[DataFrame, int], None]:
+    """A writer that keeps a session metrics table in `path` current.
+
+    Updates hold a session's whole state, so a replayed micro-batch changes nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = StoredTable(batch.sparkSession, path, SESSION_SCHEMA)
+        updated = written_once(finalize(batch).withColumn("part", session_period()), "session-updates")
+        _replace_sessions(table, updated, stored_parts(updated))
+
+    return write
 
 
 def streaming_session_metrics(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int = 30) -> DataFrame:
     """Session metrics maintained from the hit stream; returns the table after all landed files."""
-    _run(session_metrics_updates(read_hit_stream(spark, landing, max_files_per_trigger)), work_dir, "session_metrics")
-    return finalize(latest_rows(spark, work_dir, ["session_id"]).select(*STATE_COLUMNS))
+    states = partial_state(clean_hits(read_hit_stream(spark, landing, max_files_per_trigger)))
+    path = os.path.join(work_dir, "sessions")
+    _run(states, work_dir, "session_metrics", merge_sessions(path))
+    return StoredTable(spark, path, SESSION_SCHEMA).rows().drop("part")
 
 
 def channel_outcome_updates(stream: DataFrame) -> DataFrame:
-    """Streaming per-session channel (first non-null in hit order) and best transactions."""
+    """Streaming channel (first non-null in hit order) and outcome of each session."""
     hits = clean_hits(stream)
     chan = F.col("channel_group")
-    return hits.groupBy("session_id").agg(
-        F.min(F.when(chan.isNotNull(), F.struct(hit_order_key().alias("k"), chan.alias("v")))).alias("channel_first"),
-        F.max("transactions").alias("transactions"),
-    )
+    first = F.min(F.when(chan.isNotNull(), F.struct(hit_order_key().alias("k"), chan.alias("v"))))
+    return hits.groupBy("session_id").agg(first.getField("v").alias("channel"), (F.max("transactions") > 0).alias("converted"))
+
+
+OUTCOME_SCHEMA = "session_id string, channel string, converted boolean"
+TOTALS_SCHEMA = "channel string, non_converted long, converted_count long, batch_id long"
+
+
+def _counted(outcomes: DataFrame, sign: int) -> DataFrame:
+    """What each session adds to the totals of its channel, or takes away from them."""
+    known = outcomes.where("channel IS NOT NULL")
+    won = F.col("converted").cast("long")
+    return known.select("channel", ((1 - won) * sign).alias("non_converted"), (won * sign).alias("converted_count"))
+
+
+def keep_channel_totals(work_dir: str) -> Callable[[DataFrame, int], None]:
+    """A writer that keeps the outcome of each session and the totals of each channel current.
+
+    What a changed session contributed before is taken away from the totals, and
+    its new contribution is added. Totals carry the number of the micro-batch they
+    include and are written before the sessions. So a micro-batch that is replayed
+    finds either the old sessions or totals that it need not touch.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sessions = StoredTable(spark, os.path.join(work_dir, "sessions"), OUTCOME_SCHEMA)
+        totals = StoredTable(spark, os.path.join(work_dir, "totals"), TOTALS_SCHEMA)
+        updated = written_once(batch.withColumn("part", session_period()), "outcome-updates")
+        parts = stored_parts(updated)
+        before = totals.rows()
+        if before.where(F.col("batch_id") >= batch_id).isEmpty():
+            replaced = sessions.rows(parts).join(updated, "session_id", "left_semi")
+            changes = _counted(updated, 1).unionByName(_counted(replaced, -1))
+            sums = [F.sum(c).alias(c) for c in ("non_converted", "converted_count")]
+            after = before.select(*changes.columns).unionByName(changes).groupBy("channel").agg(*sums)
+            totals.replace([0], after.withColumns({"batch_id": F.lit(batch_id), "part": F.lit(0)}))
+        _replace_sessions(sessions, updated, parts)
+
+    return write
+
+
+def channel_totals(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Conversion by channel as of the last micro-batch."""
+    totals = StoredTable(spark, os.path.join(work_dir, "totals"), TOTALS_SCHEMA).rows()
+    n = F.col("non_converted") + F.col("converted_count")
+    rates = totals.where(n > 0).withColumn("conversion_rate", F.col("converted_count") / n)
+    return rates.select("channel", "non_converted", "converted_count", "conversion_rate").orderBy(F.desc("conversion_rate"), "channel")
 
 
 def streaming_channel_conversion(spark: SparkSession, landing: str, work_dir: str, max_files_per_trigger: int = 30) -> DataFrame:
-    """Channel conversion from per-session state revised as hits arrive."""
-    _run(channel_outcome_updates(read_hit_stream(spark, landing, max_files_per_trigger)), work_dir, "channel_outcome")
-    sessions = latest_rows(spark, work_dir, ["session_id"]).select(
-        F.col("channel_first.v").alias("channel"), (F.col("transactions") > 0).alias("converted")
-    )
-    return conversion_by(sessions, "channel").orderBy(F.desc("conversion_rate"), "channel")
+    """Channel conversion kept up to date by the hit stream; returns it after all landed files."""
+    outcomes = channel_outcome_updates(read_hit_stream(spark, landing, max_files_per_trigger))
+    _run(outcomes, work_dir, "channel_outcome", keep_channel_totals(work_dir))
+    return channel_totals(spark, work_dir)
 
 
 # --- event-time windows ----------------------------------------------------
