@@ -73,6 +73,20 @@ def test_index_remembers_earlier_deliveries(spark, scratch_dir):
     assert sorted(r.keep_id for r in again.rows().collect()) == [2, 3, 8]
 
 
+def test_index_opened_with_other_settings_knows_its_texts(spark, scratch_dir):
+    texts = exact.text_digests(spark.createDataFrame([(i, f"text {i}") for i in range(200)], "doc_id long, text string"))
+    exact.DigestIndex(spark, "index_of_8", scratch_dir + "/index").add(texts)
+    for partitions in ("4", "16"):
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            index = exact.DigestIndex(spark, f"index_of_8_again_{partitions}", scratch_dir + "/index")
+            index.add(texts)
+            assert index.rows().count() == 200
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def _simhash(text: str) -> int:
     words = text.encode().lower().split()
     shingles = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -222,6 +236,12 @@ def test_pair_seen_once_counts(spark):
     assert got[3] > got[4] + 0.1
 
 
+def test_documents_stay_where_no_language_is_declared(spark):
+    rows = [(i, f"the house number {i}", None, "host") for i in range(20)] + [(20, None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert languages.drop_unknown_languages(spark, docs).count() == 21
+
+
 def test_languages(spark):
     words = {"en": "the house and the water with their mother", "de": "das haus und das wasser mit ihrer mutter"}
     rows = [(i, " ".join(words[k].split()[i % 5 :] * 3), k, f"host{i % 3}") for k in words for i in range(40)]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.llm.hot_keys import join_facts
 from trailmark.llm.text import text_of, written
 from trailmark.session import work_folder
+from trailmark.sources.stored_table import read_if_written
 
 
 class DigestIndex:
@@ -17,11 +20,18 @@ class DigestIndex:
     against it shuffles the delivery's digests alone. It lives in `location` on
     shared storage: opened again by a later application, it goes on where the
     last one stopped. The number of buckets is fixed when the index is made and
-    defaults to the session's number of shuffle partitions.
+    kept with it; it defaults to the session's number of shuffle partitions.
     """
 
     def __init__(self, spark: SparkSession, table: str, location: str, buckets: int | None = None):
-        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # Readers of the index skip this folder, as its name begins with an underscore.
+        noted = os.path.join(location, "_buckets")
+        made_with = read_if_written(spark, noted)
+        if made_with is None:
+            buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+            spark.range(buckets, buckets + 1).coalesce(1).write.parquet(noted)
+        else:
+            buckets = made_with.first()[0]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"

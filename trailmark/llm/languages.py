@@ -142,13 +142,16 @@ def identify_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     `lang` is the declared language, from a sample of which the trigram model is
     fitted, and `source` the host. Documents stay when their language is known
-    and more probable than all others together.
+    and more probable than all others together. All stay where no document
+    declares a language, as then none can be learnt.
     """
     languages, likelihoods = fit_trigrams(spark, docs.select("doc_id", "text", F.col("lang").alias("language")))
     rows = docs.select(
         "doc_id", "text", F.col("lang").alias("declared"), F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host")
     )
     found = identify(spark, rows, languages, likelihoods)
+    if languages == [UNKNOWN]:
+        return found.withColumn("kept", F.lit(True))
     return found.withColumn("kept", (F.col("language") != UNKNOWN) & (F.col("confidence") > 0.5))
 
 
