@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 import os
+import random
+import string
 from collections import Counter
 
 import pytest
@@ -45,7 +48,7 @@ SCHEMA = "doc_id long, text string, lang string, source string"
 @pytest.fixture(scope="module")
 def docs(spark):
     # Extra columns carry names that the operators use themselves.
-    extra = {"digest": F.lit("x"), "utf8": F.lit(1), "fingerprint": F.lit(2), "node": F.lit(3), "kept": F.lit(None).cast("int")}
+    extra = {"meta.url": F.lit("u"), "digest": F.lit("x"), "utf8": F.lit(1), "fingerprint": F.lit(2), "node": F.lit(3), "kept": F.lit(None).cast("int")}
     return spark.createDataFrame(ROWS, SCHEMA).withColumns(extra)
 
 
@@ -150,6 +153,20 @@ def test_archive_round_trip(spark, scratch_dir):
         assert got[key].response.payload_digest == base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()
 
 
+def test_archives_of_any_version(spark, scratch_dir):
+    def record(version, n):
+        page = f"page {n}\r\n\r\nWARC/1.0\r\n"  # a payload that looks like the start of a record
+        head = f"WARC/{version}\r\nWARC-Type: resource\r\nWARC-Record-ID: <{n}>\r\nContent-Length: {len(page)}\r\n\r\n"
+        return (head + page + "\r\n\r\n").encode()
+
+    os.makedirs(f"{scratch_dir}/mixed")
+    with gzip.open(f"{scratch_dir}/mixed/a.warc.gz", "wb") as archive:
+        archive.write(b"".join(record(v, n) for n, v in enumerate(["1.0", "1.0", "1.1", "1.0", "0.18"])))
+    rows = warc.read_records(spark, f"{scratch_dir}/mixed").collect()
+    assert {r.record_id: r.payload.decode() for r in rows} == {f"<{n}>": f"page {n}\r\n\r\nWARC/1.0\r\n" for n in range(5)}
+    assert len(rows) == 5
+
+
 def test_quality_ledger_and_ablation(spark, docs):
     ledger = quality_rules.rule_ledger(docs)
     got = {r.doc_id: r for r in quality_rules.apply_policy(ledger, 1).collect()}
@@ -172,6 +189,67 @@ def test_secrets(spark, docs):
     assert {r.doc_id: r.text for r in masked.collect()}[7].startswith("[secret]")
 
 
+@pytest.mark.parametrize(
+    "line",
+    [
+        'const password: string = "%s";',
+        'password: Optional[str] = "%s"',
+        'var password string = "%s"',
+        'os.environ["DB_PASSWORD"] = "%s"',
+        'if password == "%s":',
+        'password = b"%s"',
+        "password = '''%s'''",
+        'db_pass = "%s"',
+        'password = (\n    "%s"\n)',
+        "password:\n  %s\nuser: someone",
+        'run("mysql --password=%s -u someone")',
+        "it's here. password = '%s'",
+        'base = "%s"\nn: int = 3\npassword = base',
+    ],
+)
+def test_assignment_syntax(line):
+    # A made-up password.
+    assert secret_spans.mask(line % "Zx81kQ!02mnB7aaQ") == line % "[secret]"
+
+
+def _fixed_spans(text):
+    """Spans of the fixed patterns, found by trying every position."""
+    found, letters = [], string.ascii_letters + string.digits + "+/_.=-"
+    run = lambda at, allowed: next((i for i in range(at, len(text)) if text[i] not in allowed), len(text))
+    at = 0
+    while at < len(text):
+        low, end = text[at:].lower(), None
+        name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if low.startswith(n)), None)
+        if name:
+            i = at + len(name)
+            i = run(i + (text[i : i + 1] in ("'", '"')), " ")
+            if text[i : i + 1] in (":", "="):
+                i = run(i + 1, " ")
+                i += text[i : i + 1] in ("'", '"')
+                end = run(i, letters)
+                if end - i >= 12:
+                    found.append(("assign", at, end))
+                end = end if end > i else None
+        at = end or at + 1
+    for kind, start, allowed, least in (("access", "AKIA", string.ascii_uppercase + string.digits, 18), ("hex", "", "0123456789abcdef", 16)):
+        at = 0
+        while at < len(text):
+            end = run(at + len(start), allowed) if text.startswith(start, at) else at
+            if end - at >= least:
+                found.append((kind, at, end))
+            at = end if end > at + len(start) else at + 1
+    return sorted(found, key=lambda s: (s[1], ["assign", "access", "hex"].index(s[0])))
+
+
+def test_fixed_patterns_equal_a_plain_search():
+    # Made-up text of pieces that patterns are built from.
+    pieces = ["password", "Token", "api_key", "APIKEY", "secret", "passwd", '"', "'", " ", ":", "=", "AKIA", "AB12", "0af9", "deadbeef", "x.y/", "\n", "é"]
+    pick = random.Random(5)
+    for _ in range(3000):
+        text = "".join(pick.choices(pieces, k=pick.randrange(40)))
+        assert [s for s in secret_spans.secret_spans(text) if s[0] != "literal"] == _fixed_spans(text), text
+
+
 def test_only_whole_templates_are_no_secrets():
     # Made-up credentials.
     for secret in ("$2b$12$Qm7xW1kTz9uYp3", "<x8K!pq92Lm", "%r7Tz!w2Qk9", "{9fK!x2Lq8w", "${A}x81kQ02mnB7"):
@@ -242,6 +320,11 @@ def test_documents_stay_where_no_language_is_declared(spark):
     assert languages.drop_unknown_languages(spark, docs).count() == 21
 
 
+def test_stages_keep_all_columns(spark, docs):
+    for left in (languages.drop_unknown_languages(spark, docs), simhash.drop_near_copies(spark, docs, 3, 2)):
+        assert left.columns == docs.columns and left.where("`meta.url` = 'u'").count() == left.count() > 0
+
+
 def test_languages(spark):
     words = {"en": "the house and the water with their mother", "de": "das haus und das wasser mit ihrer mutter"}
     rows = [(i, " ".join(words[k].split()[i % 5 :] * 3), k, f"host{i % 3}") for k in words for i in range(40)]

@@ -30,13 +30,29 @@ PATTERNS = {
 # A secret found by the name it is assigned to; its span is the literal without quotes.
 NAMED = "literal"
 
-# name = "literal", "name": 'literal', name := literal, name => other_name. A
-# name starts where no name character stands before it, which keeps the search
-# linear in very long words.
-ASSIGNMENT = re.compile(
-    r"""(?<![\w.$-])([A-Za-z_$][\w.$-]*)["']?[\ \t]*(?::=|=>|[:=])[\ \t]*"""
-    r"""(?:"((?:[^"\\]|\\.)*)"|'((?:[^'\\]|\\.)*)'|([^\s"',;(){}\[\]<>]+))""",
-    re.ASCII,
+# Texts are read in two modes. Between assignments the lexer looks for a target: a
+# name, what closes a subscript or a quoted key around it, its type if one is
+# declared, and an operator. A name starts where no name character stands before
+# it. Quantifiers give nothing back, and types are short, so the search stays
+# linear in very long words and runs of blanks.
+TARGET = re.compile(
+    r"""(?<![\w.$-])-{0,2}+(?P<name>[A-Za-z_$][\w.$-]*+)
+    ["'`]?+ [\])]*+ [\ \t]*+
+    (?: :[\ \t]*+ [\w.<>\[\]|&?*,'\ ]{1,60} (?==[^=>])      # name: Type =
+      | (?:\[\]byte|string)[\ \t]*+ (?==[^=>]) )?            # name string =
+    (?: [=!]==?+ | := | => | [:=] )""",
+    re.ASCII | re.VERBOSE,
+)
+# After an operator it looks for a value: a string, whose opening may stand on the
+# next line, a plain literal or name, or a plain literal that has the next line to itself.
+VALUE = re.compile(
+    r"""[\ \t]*+ (?:
+        (?:\(?\\?\r?\n[\ \t]*+)? [BbRrUuFf]{0,2}
+        (?: \"""(?P<long>.*?)\""" | \'\'\'(?P<long_single>.*?)\'\'\'
+          | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<back>[^`\n]*+)` )
+      | (?P<plain>[^\s"'`,;(){}\[\]<>]++)
+      | \r?\n[\ \t]*+ (?P<below>[^\s"'`,;(){}\[\]<>:=]++) (?=[\ \t]*+ (?:\r?\n|\Z)) )""",
+    re.ASCII | re.VERBOSE | re.DOTALL,
 )
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # How much each word of a name says that its value is secret; the words of a name add up.
@@ -44,6 +60,7 @@ SENSITIVE = {
     "password": 1.0,
     "passwd": 1.0,
     "pwd": 1.0,
+    "pass": 1.0,
     "passphrase": 1.0,
     "secret": 1.0,
     "credential": 1.0,
@@ -57,8 +74,8 @@ SENSITIVE = {
     "access": 0.3,
     "api": 0.3,
 }
-# Listed words written together, as in secretkey; longer words are tried first.
-LISTED = re.compile("|".join(sorted(SENSITIVE, key=len, reverse=True)))
+# Listed words written together, as in secretkey; longer words are tried first. Many other words end in pass.
+LISTED = re.compile("|".join(sorted(SENSITIVE.keys() - {"pass"}, key=len, reverse=True)))
 JOINED = re.compile(f"(?:{LISTED.pattern})+")
 # Words that are part of no other word, so they also count with something after them, as in passwordhash.
 UNMISTAKABLE = ("password", "passwd", "passphrase", "credential", "apikey")
@@ -101,22 +118,35 @@ def _randomness(literal: str) -> float:
     return min(1.0, bits / SECRET_BITS) * (1.0 if any(c.isdigit() for c in literal) else 0.5)
 
 
+def assignments(text: str) -> Iterator[tuple[str, int, int]]:
+    """(name, start, end) of every literal that a name is given or compared with, without quotes.
+
+    A name on the right stands for the literal that it was given before. What
+    an innocent name is given is read again from its start, as commands and
+    addresses hold assignments of their own.
+    """
+    constants: dict[str, tuple[int, int]] = {}
+    target = TARGET.search(text)
+    while target:
+        at = target.end()
+        value = VALUE.match(text, at)
+        if value:
+            kind = value.lastgroup
+            span = value.span(kind)
+            if kind == "plain":
+                span = constants.get(value[kind], span)
+            constants[target["name"]] = span
+            yield target["name"], *span
+            at = value.end() if _name_weight(target["name"]) else value.start(kind)
+        target = TARGET.search(text, at)
+
+
 def _assigned_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     """Literals that reach a sensitive name, directly or through constants assigned before."""
-    constants: dict[str, tuple[int, int]] = {}
-    at = 0
-    for line in text.split("\n"):
-        if "=" in line or ":" in line:
-            for m in ASSIGNMENT.finditer(line):
-                group = m.lastindex
-                span = (at + m.start(group), at + m.end(group))
-                if group == 4:  # not quoted: another name, or a plain literal
-                    span = constants.get(m[4], span)
-                constants[m[1]] = span
-                weight = _name_weight(m[1])
-                if weight and weight * _randomness(text[span[0] : span[1]]) >= LEAST_SCORE:
-                    yield NAMED, *span
-        at += len(line) + 1
+    for name, start, end in assignments(text):
+        weight = _name_weight(name)
+        if weight and weight * _randomness(text[start:end]) >= LEAST_SCORE:
+            yield NAMED, start, end
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
@@ -134,7 +164,8 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
 def find_secrets(docs: DataFrame) -> DataFrame:
     """doc_id and `spans`, an array of (kind, start, end), for every whole text; none in a missing text.
 
-    Assignments are read line by line in source and configuration syntax. A
+    Assignments are read in source and configuration syntax: with declared
+    types, subscripts, comparisons, string prefixes and values on the next line. A
     literal counts when the name it is assigned to is sensitive and it looks
     random; a name given another name's constant counts for that constant.
     """

@@ -76,7 +76,7 @@ def without_ids(spark: SparkSession, docs: DataFrame, gone: DataFrame, job: str)
     ids = written(spark, gone.where("doc_id IS NOT NULL").distinct(), job)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
 def hashed_sample(rows: DataFrame, size: int, key: str = "doc_id") -> DataFrame:

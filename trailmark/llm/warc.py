@@ -147,8 +147,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     Files are cut where a record may begin. Where a payload itself holds such a
     place, Content-Length says that the record goes on, and the pieces are put
     together again. So memory holds one record at a time, not an archive.
+    Records of all versions of the format are read, also side by side in one file.
     """
-    cut = RECORD_END + VERSION
+    cut = RECORD_END + "WARC/"
     pieces = spark.read.option("lineSep", cut).text(path).select(F.col("value").cast("binary"), F.input_file_name().alias("file"))
 
     def records(batches):
@@ -159,8 +160,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                 if source == file and len(block) < size:
                     block += cut.encode() + piece
                 else:
-                    head, _, block = piece.removeprefix(VERSION.encode()).partition(RECORD_END.encode())
-                    headers, file = _fields(head), source
+                    head, _, block = piece.partition(RECORD_END.encode())
+                    # The first line is the version.
+                    headers, file = _fields(head.partition(EOL.encode())[2]), source
                     size = int(headers.get("content-length", 0))
                 if len(block) >= size:
                     rows.append(_parse(headers, block[:size]))
