@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailmark.operators.quantiles import exact_quantiles
 from trailmark.operators.sessions import session_flags, session_measures
+from trailmark.session import written_once
 
 
 def conversion_by(sessions: DataFrame, dim: str) -> DataFrame:
@@ -77,7 +78,11 @@ def conversion_cube(sessions: DataFrame) -> DataFrame:
 
 
 def converter_comparison(analysis: DataFrame) -> DataFrame:
-    """Mean and exact median of path length and duration, by outcome."""
+    """Mean and exact median of path length and duration, by outcome.
+
+    The three statistics read one written table of two numbers a session.
+    """
+    analysis = written_once(analysis.select("converted", "path_length", "session_duration"), "converter-comparison")
     means = analysis.groupBy("converted").agg(
         F.avg("path_length").alias("path_length_mean"),
         F.avg("session_duration").alias("session_duration_mean"),

@@ -98,6 +98,21 @@ def transition_counts(hits: DataFrame) -> DataFrame:
     )
 
 
+def session_pairs(hits: DataFrame) -> DataFrame:
+    """How often each session takes each page pair: (session_id, from_page, to_page, n, first_step)."""
+    runs = transition_runs(session_steps(hits))
+    return runs.groupBy("session_id", "from_page", "to_page").agg(
+        F.sum("weight").alias("n"), F.min("first_step").alias("first_step")
+    )
+
+
+def pair_counts(pairs: DataFrame) -> DataFrame:
+    """`transition_counts` from the pairs of each session."""
+    return pairs.groupBy("from_page", "to_page").agg(
+        F.sum("n").alias("count"), F.min(F.struct("session_id", "first_step")).alias("first")
+    )
+
+
 def top_transitions(counts: DataFrame, k: int | None = 20) -> DataFrame:
     """The k most frequent pairs; ties go to the earlier first occurrence."""
     ranked = counts.orderBy(F.desc("count"), F.asc("first"))
@@ -132,10 +147,13 @@ def transition_probabilities(counts: DataFrame, k: int | None = 20, denominator:
 
 
 def full_transition_matrix(counts: DataFrame) -> DataFrame:
-    """Probabilities over all pairs leaving each non-null page; a null target stays."""
+    """Probabilities over all pairs leaving each non-null page; a null target stays.
+
+    Totals come from a window over the counted pairs, so hits are read once. A
+    page has at most one row there for each page that follows it.
+    """
     base = counts.where(F.col("from_page").isNotNull()).select("from_page", "to_page", "count")
-    totals = base.groupBy("from_page").agg(F.sum("count").alias("total_from"))
-    out = base.join(totals, "from_page")
+    out = base.withColumn("total_from", F.sum("count").over(Window.partitionBy("from_page")))
     return out.withColumn("transition_prob", (F.col("count") / F.col("total_from")).cast("double")).select(
         "from_page", "to_page", "count", "total_from", "transition_prob"
     )
@@ -158,16 +176,18 @@ def next_page_prediction(counts: DataFrame) -> DataFrame:
 
 
 def transitions_by_conversion(hits: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Counts of all non-null pairs split by the outcome of their session.
+    """Counts of all non-null pairs split by the outcome of their session."""
+    return pairs_by_conversion(session_pairs(hits), sessions)
+
 
-    Pairs are aggregated per session first, so the join to the session
-    outcome sees at most one row per distinct pair of a session.
+def pairs_by_conversion(pairs: DataFrame, sessions: DataFrame) -> DataFrame:
+    """`transitions_by_conversion` from the pairs of each session.
+
+    The join to the session outcome sees at most one row per distinct pair of
+    a session.
     """
-    runs = transition_runs(session_steps(hits)).where(
-        F.col("from_page").isNotNull() & F.col("to_page").isNotNull()
-    )
-    per_session = runs.groupBy("session_id", "from_page", "to_page").agg(F.sum("weight").alias("n"))
-    joined = per_session.join(sessions.select("session_id", "converted"), "session_id")
+    known = pairs.where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
+    joined = known.join(sessions.select("session_id", "converted"), "session_id")
     return joined.groupBy("from_page", "to_page", "converted").agg(F.sum("n").alias("count"))
 
 

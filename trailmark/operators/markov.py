@@ -104,28 +104,29 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_i
     return y.select(F.col("page").alias("pagePath_clean"), (F.col("rank") / total).alias("rank"))
 
 
-CONVERSION = "conversion"
-NO_CONVERSION = "no_conversion"
-
-
 def absorbing_transitions(hits: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Counts of (from_page, to_state): page-to-page steps with null pages removed, then each
-    session's last page to 'conversion' or 'no_conversion'."""
+    """Counts of (from_page, to_page, converted): page-to-page steps with null pages removed, and the
+    end of each session after its last page.
+
+    Ends have no `to_page` but the session's outcome in `converted`, which is
+    null for steps. So a page may have any name.
+    """
     steps = session_steps(hits.where(F.col("pagePath_clean").isNotNull()))
-    inner = transition_runs(steps).select("from_page", "to_page", "weight")
+    inner = transition_runs(steps).select("from_page", "to_page", F.lit(None).cast("boolean").alias("converted"), "weight")
     last = steps.where(~F.col("has_next")).select("session_id", F.col("pagePath_clean").alias("from_page"))
     ends = last.join(sessions.select("session_id", "converted"), "session_id").select(
         "from_page",
-        F.when(F.col("converted"), F.lit(CONVERSION)).otherwise(F.lit(NO_CONVERSION)).alias("to_page"),
+        F.lit(None).cast("string").alias("to_page"),
+        F.coalesce("converted", F.lit(False)).alias("converted"),
         F.lit(1).cast("long").alias("weight"),
     )
-    return inner.unionByName(ends).groupBy("from_page", "to_page").agg(F.sum("weight").alias("count"))
+    return inner.unionByName(ends).groupBy("from_page", "to_page", "converted").agg(F.sum("weight").alias("count"))
 
 
 def page_conversion_probability(
     transitions: DataFrame, tol: float = 1e-12, max_iter: int = 5000, check_every: int = 10
 ) -> DataFrame:
-    """Chance of absorption in 'conversion' from each page state.
+    """Chance that a session at each page ends in a conversion.
 
     Solves x = r + Q x by iteration from x = 0, where Q holds page-to-page
     transition probabilities and r the probability of converting next; the
@@ -135,12 +136,12 @@ def page_conversion_probability(
     transitions = transitions.checkpoint()
     out = transitions.groupBy("from_page").agg(F.sum("count").alias("out"))
     probs = transitions.join(out, "from_page").select(
-        "from_page", "to_page", (F.col("count") / F.col("out")).alias("p")
+        "from_page", "to_page", "converted", (F.col("count") / F.col("out")).alias("p")
     )
     probs = probs.checkpoint()
-    to_pages = probs.where(~F.col("to_page").isin(CONVERSION, NO_CONVERSION))
+    to_pages = probs.where(F.col("to_page").isNotNull()).select("from_page", "to_page", "p")
     direct = probs.groupBy("from_page").agg(
-        F.sum(F.when(F.col("to_page") == CONVERSION, F.col("p")).otherwise(0.0)).alias("r")
+        F.sum(F.when(F.col("converted"), F.col("p")).otherwise(0.0)).alias("r")
     ).withColumnRenamed("from_page", "page").checkpoint()
     state = direct.select("page", F.lit(0.0).alias("x"))
 
@@ -156,6 +157,8 @@ def page_conversion_probability(
 
 
 START = "(start)"
+CONVERSION = "conversion"
+NO_CONVERSION = "no_conversion"
 
 
 def channel_journey_transitions(vsessions: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trailmark.operators.quantiles import exact_quantiles
 from trailmark.schema import DELIVERED_HIT_COLUMN_NAMES
+from trailmark.session import written_once
 
 
 def visit_time_range(hits: DataFrame) -> DataFrame:
@@ -58,27 +60,19 @@ def flag_distribution(hits: DataFrame, cols: Sequence[str] = FLAG_COLUMNS) -> Da
 def transactions_summary(hits: DataFrame) -> DataFrame:
     """Summary of coerced hit-level transactions with interpolated quartiles.
 
-    The exact percentile keeps one counter per distinct value, which stays
-    small for transaction totals.
+    Values are counted first. The quartiles are read from the sorted counts, so
+    no task holds all distinct values.
     """
     t = F.col("transactions")
+    counted = written_once(hits.groupBy(t).agg(F.count(F.lit(1)).alias("n")), "transaction-counts")
+    quartiles = exact_quantiles(counted, [], t, [0.25, 0.5, 0.75], weight="n", names=["p25", "p50", "p75"])
     agg = hits.agg(
         F.count(t).alias("count"),
         F.avg(t).alias("mean"),
         F.stddev_samp(t).alias("std"),
         F.min(t).alias("min"),
-        F.percentile(t, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
         F.max(t).alias("max"),
         F.count_if(t > 0).alias("non_zero"),
     )
-    return agg.select(
-        "count",
-        "mean",
-        "std",
-        "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
-        "max",
-        "non_zero",
-    )
+    # Both sides are a single row.
+    return agg.join(F.broadcast(quartiles)).select("count", "mean", "std", "min", "p25", "p50", "p75", "max", "non_zero")
