@@ -8,6 +8,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import string
 from collections import Counter
 
@@ -178,6 +179,27 @@ def test_quality_ledger_and_ablation(spark, docs):
     assert few.rejected == sum(len((t or "").split()) < 20 for _, t, *_ in ROWS)
 
 
+def _measures(text):
+    """The measurements of a text, in plain Python."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    often = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(8)}
+    symbols = sum(c in "#*$%&|<>" for c in text or "")
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def test_quality_measures_equal_a_plain_count(spark):
+    # Made-up texts of few different words, so that windows and lines repeat.
+    pick = random.Random(3)
+    pieces = ["a", "b", "é#", "x<y", " ", " ", "\n", "\n", "\t", "a b a b a b a b a b", "\x0b", "\u00a0"]
+    texts = ["".join(pick.choices(pieces, k=pick.randrange(120))) for _ in range(200)] + [None, "", " \n "]
+    ledger = quality_rules.rule_ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    assert {r[0]: r[1:] for r in ledger.select("doc_id", *names).collect()} == {i: _measures(t) for i, t in enumerate(texts)}
+
+
 def test_secrets(spark, docs):
     # Made-up credentials.
     text = 'base = "q9Z8x7W6v5U4t3"\npassword = base\nnote: all is well'
@@ -352,6 +374,14 @@ def test_toxicity(spark):
     assert all((got[i] >= 0.5) == (i % 4 == 0) for i in range(80)) and got[None] < 0.5
 
 
+def test_threats_in_any_tense():
+    # Made-up threats.
+    grammar = toxicity.ClauseGrammar(set())
+    for text in ("he killed her", "I am killing you tonight", "she hurts you"):
+        assert grammar.clauses(text) == {toxicity.THREAT | toxicity.TARGET}
+    assert grammar.clauses("you have skills") == set()
+
+
 def test_rare_insult_is_learnt(spark):
     # "blorf" and "zwixt" are invented insults; 12 of 1500 toxic texts have only the second.
     rows = [(i, f"you are a {'zwixt' if i < 12 else 'blorf' if i < 1500 else 'friend'}") for i in range(3000)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -114,6 +115,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_rule_ablation(spark: SparkSession, folder: str) -> DataFrame:
+    """What each rule of each policy version rejects, and what only that rule rejects, over all documents.
+
+    The texts are measured once; every policy is judged from the stored ledger.
+    """
+    ledger = written(spark, quality_rules.rule_ledger(_table(spark, folder, "documents")), "quality-ledger")
+    parts = [quality_rules.ablation(ledger, v).withColumn("policy", F.lit(v)) for v in quality_rules.POLICIES]
+    return reduce(DataFrame.unionByName, parts).select("policy", "rule", "rejected", "rejected_alone")
+
+
 def secret_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Where secrets lie in every document: counts by kind, all spans, and a digest of those with fixed patterns."""
     found = secret_spans.find_secrets(_table(spark, folder, "documents"))

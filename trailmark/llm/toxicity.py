@@ -14,8 +14,18 @@ from pyspark.sql import functions as F
 from trailmark.llm.text import hashed_sample, map_texts, text_of
 
 # Words that give a clause its meaning in English, German, French and Spanish.
-THREATS = "kill hurt murder destroy stab töten umbringen vernichten tuer détruire matar destruir".split()
-TARGETS = "you your yourself he she they them du dich ihr euch sie tu te vous il elle tú te vosotros él ella".split()
+# Threats are verbs with the endings that they take.
+THREATS = {
+    "kill hurt murder destroy": ("", "s", "ed", "ing"),
+    "stab": ("", "s", "bed", "bing"),
+    "töte vernichte": ("", "n", "st", "t", "te", "ten"),
+    "umbring umzubring": ("en", "t", "e"),
+    "tu": ("er", "e", "es", "ent", "ez", "é", "erai", "era"),
+    "détrui": ("re", "s", "t", "sent", "rai", "ra"),
+    "mat": ("ar", "o", "as", "an", "ó", "aré", "ará", "aron"),
+    "destru": ("ir", "yo", "ye", "yes", "yen", "yó", "iré", "irá"),
+}
+TARGETS = "you your yourself he she they him her them du dich ihr euch sie tu te vous il elle tú te vosotros él ella".split()
 NEGATIONS = "not no never nobody nicht kein keine nie ne pas jamais non nunca jamás".split()
 REPORTS = "said says called wrote quoted according sagte nannte schrieb dit appelé écrit dijo llamó escribió".split()
 
@@ -62,7 +72,8 @@ class ClauseGrammar:
 
     def __init__(self, insults: set[str], remembered_words: int = 500_000):
         self.insults, self.remembered_words = insults, remembered_words
-        kinds = ((THREATS, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATED), (REPORTS, REPORTED))
+        threats = [verb + ending for verbs, endings in THREATS.items() for verb in verbs.split() for ending in endings]
+        kinds = ((threats, THREAT), (TARGETS, TARGET), (NEGATIONS, NEGATED), (REPORTS, REPORTED))
         self.fixed = {word: bit for words, bit in kinds for word in words}
         self.symbols: dict[str, int] = {}
 
