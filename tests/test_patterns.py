@@ -10,9 +10,11 @@ from itertools import combinations
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import functions as F
 
+from trailmark.operators import patterns
 from trailmark.operators.patterns import frequent_journeys, next_page_by_history
 from trailmark.operators.sessions import session_paths
 from trailmark.plans import reports
+from trailmark.session import written_once
 
 SCHEMA = "session_id string, hitNumber long, pagePath_clean string, transactions double"
 
@@ -102,3 +104,15 @@ def test_histories_of_a_whole_table(spark, data_root):
     paths = session_paths(reports.load_hits(spark, folder)).select(F.filter("page_paths", lambda p: p.isNotNull()))
     want = _plain_histories([p for (p,) in paths.collect()], 50, 1.5)
     assert {tuple(r) for r in reports.next_page_by_history(spark, folder).collect()} == want
+
+
+def test_long_passages_that_many_sessions_share(spark, monkeypatch):
+    # Made up: 60 sessions view the same 40 pages; what follows /b in others depends on the page before.
+    paths = [[f"/p{i}" for i in range(40)]] * 60 + [["/a", "/b", "/x"], ["/c", "/b", "/y"]] * 30
+    rows = [(f"s{s}", i, page, 0.0) for s, path in enumerate(paths) for i, page in enumerate(path)]
+    tables = []
+    monkeypatch.setattr(patterns, "written_once", lambda df, job: tables.append(job) or written_once(df, job))
+    got = {tuple(r) for r in next_page_by_history(spark.createDataFrame(rows, SCHEMA), min_support=10).collect()}
+    assert got == _plain_histories(paths, 10, 1.5) and ("/a → /b", 2, "/x", 1.0, 30) in got
+    # A longer history says nothing new about the 40 pages, so they are not followed to the first one.
+    assert tables.count("history-counts") == 2

@@ -62,7 +62,12 @@ def page_transitions(hits: DataFrame, block: int = EXPAND_BLOCK) -> DataFrame:
     blocks of `block` steps, which a small shuffle spreads over tasks before
     each block is expanded, so no task builds or emits a whole hot run.
     """
-    runs = transition_runs(session_steps(hits)).withColumn("last_step", F.col("first_step") + F.col("weight") - 1)
+    return expanded_runs(transition_runs(session_steps(hits)), block)
+
+
+def expanded_runs(runs: DataFrame, block: int = EXPAND_BLOCK) -> DataFrame:
+    """`page_transitions` from weighted transitions, which it reads twice."""
+    runs = runs.withColumn("last_step", F.col("first_step") + F.col("weight") - 1)
     short = _expand(runs.where(F.col("weight") <= block), "first_step", "last_step")
     n_blocks = F.floor((F.col("weight") - 1) / F.lit(block)).cast("long")
     blocks = (
@@ -98,6 +103,11 @@ def transition_counts(hits: DataFrame) -> DataFrame:
     )
 
 
+def session_moves(hits: DataFrame) -> DataFrame:
+    """The columns of `session_pairs`, but a pair may have several rows in a session, which saves a shuffle."""
+    return transition_runs(session_steps(hits)).withColumnRenamed("weight", "n")
+
+
 def session_pairs(hits: DataFrame) -> DataFrame:
     """How often each session takes each page pair: (session_id, from_page, to_page, n, first_step)."""
     runs = transition_runs(session_steps(hits))
@@ -177,15 +187,11 @@ def next_page_prediction(counts: DataFrame) -> DataFrame:
 
 def transitions_by_conversion(hits: DataFrame, sessions: DataFrame) -> DataFrame:
     """Counts of all non-null pairs split by the outcome of their session."""
-    return pairs_by_conversion(session_pairs(hits), sessions)
+    return pairs_by_conversion(session_moves(hits), sessions)
 
 
 def pairs_by_conversion(pairs: DataFrame, sessions: DataFrame) -> DataFrame:
-    """`transitions_by_conversion` from the pairs of each session.
-
-    The join to the session outcome sees at most one row per distinct pair of
-    a session.
-    """
+    """`transitions_by_conversion` from the pairs of each session."""
     known = pairs.where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
     joined = known.join(sessions.select("session_id", "converted"), "session_id")
     return joined.groupBy("from_page", "to_page", "converted").agg(F.sum("n").alias("count"))

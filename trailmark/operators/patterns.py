@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmark.operators.journeys import page_transitions
+from trailmark.operators.journeys import expanded_runs, transition_runs
 from trailmark.operators.sequence import session_steps
 from trailmark.schema import PATH_ARROW
-from trailmark.session import written_once
+from trailmark.session import work_folder, written_once
 
 
 def frequent_journeys(hits: DataFrame, min_support: float = 0.01) -> DataFrame:
@@ -74,41 +74,61 @@ def next_page_by_history(hits: DataFrame, min_support: int = 50, lift: float = 1
     does. Returns `history` (pages joined by arrows), `length`, `next_page` (of
     equally probable ones the smallest), `probability` and `support`.
 
-    Histories grow backwards by one page a round. Only those with enough support
-    are extended, as a longer history can't occur more often. Each place in a
-    session stays a row of its own, so no session has to fit into one.
+    Histories grow backwards by one page a round. Each place in a session stays a
+    row of its own, so no session has to fit into one, and names its history by a
+    number, so rows don't grow with it. Only histories that a row can still grow
+    from are extended: a row needs `min_support` places, and `lift` times as many
+    where its history goes on without its first page, with enough different pages
+    next. So a long passage that always ends the same way is not followed to its
+    beginning, however many sessions share it.
     """
-    steps = written_once(page_transitions(hits.where("pagePath_clean IS NOT NULL")), "page-steps")
+    spark = hits.sparkSession
+    runs = transition_runs(session_steps(hits.where("pagePath_clean IS NOT NULL")))
+    runs = written_once(runs, "page-runs")
+    # Numbers instead of session ids, as every round shuffles them.
+    sessions = runs.select("session_id").distinct().withColumn("session", F.monotonically_increasing_id())
+    runs = runs.join(written_once(sessions, "session-numbers"), "session_id").withColumn("session_id", F.col("session"))
+    steps = written_once(expanded_runs(written_once(runs.drop("session"), "page-runs")), "page-steps")
     earlier = steps.select("session_id", F.col("step").alias("at"), F.col("from_page").alias("page"))
-    found = steps.select("session_id", "step", F.array("from_page").alias("pages"), F.col("to_page").alias("next_page"))
-    results, shorter, length = None, None, 1
+    # A history is its first page and the number of the rest; a single page has rest -1.
+    found = steps.select("session_id", "step", F.col("from_page").alias("page"), F.lit(-1).cast("long").alias("rest"), F.col("to_page").alias("next_page"))
+    rests = spark.range(1).select(F.lit(-1).cast("long").alias("rest"), F.array().cast("array<string>").alias("rest_pages"))
+    known, length = None, 1
+    results = work_folder(spark, "history-rows")
+    history = Window.partitionBy("page", "rest")
     while True:
         # One row for each history and next page.
-        counts = found.groupBy("pages", "next_page").agg(F.count("*").alias("n"))
-        counts = counts.withColumn("support", F.sum("n").over(Window.partitionBy("pages")))
+        counts = found.groupBy("page", "rest", "next_page").agg(F.count("*").alias("n"))
+        counts = counts.withColumns({"support": F.sum("n").over(history), "most": F.max("n").over(history)})
         if length > 1:
             counts = counts.where(F.col("support") >= min_support)
         counts = written_once(counts, "history-counts")
-        best = counts.groupBy("pages", "support").agg(F.min(F.struct(-F.col("n"), "next_page")).getField("next_page").alias("next_page"))
-        best = best.join(counts.select("pages", "next_page", "n"), ["pages", "next_page"])
+        best = counts.where("n = most").groupBy("page", "rest", "n", "support").agg(F.min("next_page").alias("next_page"))
         if length > 1:
-            known = shorter.select(
-                F.col("pages").alias("rest"), "next_page", F.col("n").alias("rest_n"), F.col("support").alias("rest_support")
-            )
-            best = best.withColumn("rest", F.slice("pages", 2, length - 1)).join(known, ["rest", "next_page"])
             # Whole numbers on both sides, so that exactly `lift` times as probable counts.
-            best = best.where(F.col("n") * F.col("rest_support") >= lift * F.col("rest_n") * F.col("support"))
-        best = best.select("pages", "next_page", "n", "support")
-        results = best if results is None else results.unionByName(best)
-        frequent = counts.where(F.col("support") >= min_support).select("pages").distinct()
-        if frequent.isEmpty():
+            best = best.join(known, ["rest", "next_page"]).where(F.col("n") * F.col("rest_support") >= lift * F.col("rest_n") * F.col("support"))
+        pages = F.concat(F.array("page"), "rest_pages").alias("pages")
+        best.join(rests, "rest").select(pages, "next_page", "n", "support").write.mode("append").parquet(results)
+        open_ended = counts.where((F.col("n") == F.col("most")) & (F.col("support") >= min_support))
+        if lift > 1:
+            # With fewer other pages next, the usual one stays the most probable, and can't become that much more so.
+            others = min(lift - 1, 0.5) * min_support
+            open_ended = open_ended.where((F.col("support") >= lift * min_support) & (F.col("support") - F.col("most") >= others))
+        numbered = open_ended.select("page", "rest").distinct().join(rests, "rest")
+        numbered = written_once(numbered.select("page", "rest", pages, F.monotonically_increasing_id().alias("number")), "histories")
+        if numbered.isEmpty():
             break
-        longer = found.join(frequent, "pages", "left_semi").withColumn("at", F.col("step") - length)
-        longer = longer.join(earlier, ["session_id", "at"])
-        pages = F.concat(F.array("page"), "pages").alias("pages")
-        found = written_once(longer.select("session_id", "step", pages, "next_page"), "histories")
-        shorter, length = counts, length + 1
-    return results.select(
+        rests = numbered.select(F.col("number").alias("rest"), F.col("pages").alias("rest_pages"))
+        numbers = numbered.select("page", "rest", "number")
+        known = counts.join(numbers, ["page", "rest"]).select(
+            F.col("number").alias("rest"), "next_page", F.col("n").alias("rest_n"), F.col("support").alias("rest_support")
+        )
+        longer = found.join(numbers, ["page", "rest"]).select(
+            "session_id", "step", (F.col("step") - length).alias("at"), F.col("number").alias("rest"), "next_page"
+        )
+        found = written_once(longer.join(earlier, ["session_id", "at"]).drop("at"), "history-places")
+        length += 1
+    return spark.read.schema("pages array<string>, next_page string, n long, support long").parquet(results).select(
         F.array_join("pages", PATH_ARROW).alias("history"),
         F.size("pages").cast("long").alias("length"),
         "next_page",

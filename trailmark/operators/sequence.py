@@ -55,20 +55,6 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.drop("_pid", "_mid", "_off").orderBy(name)
 
 
-def _order_struct(extra: Sequence[str]) -> Column:
-    hn, pg = F.col("hitNumber"), F.col("pagePath_clean")
-    fields = [
-        hn.isNull().alias("o1"),
-        F.coalesce(hn, F.lit(0)).alias("o2"),
-        pg.isNotNull().alias("o3"),
-        F.coalesce(pg, F.lit("")).alias("o4"),
-    ]
-    for i, e in enumerate(extra):
-        fields.append(F.col(e).isNotNull().alias(f"x{i}a"))
-        fields.append(F.coalesce(F.col(e), F.lit(0)).alias(f"x{i}b"))
-    return F.struct(*fields)
-
-
 def session_steps(
     hits: DataFrame,
     extra: Sequence[str] = (),
@@ -84,13 +70,10 @@ def session_steps(
     and `next_page` plus `next_<extra>` of the hit after its last copy.
     """
     keys = ["session_id", "hitNumber", "pagePath_clean", *extra]
-    weighted = hits.groupBy(*keys).agg(F.count(F.lit(1)).alias("weight"))
-    weighted = weighted.withColumn(
-        "chunk",
-        F.when(F.col("hitNumber").isNull(), F.lit(_NULL_CHUNK)).otherwise(
-            F.floor(F.col("hitNumber") / F.lit(chunk_hits)).cast("long")
-        ),
-    )
+    weighted = hits.where("session_id IS NOT NULL").groupBy(*keys).agg(F.count(F.lit(1)).alias("weight"))
+    # Never null, so that no filter for nulls sets the two uses of these rows apart and they are shuffled once.
+    chunk = F.floor(F.col("hitNumber") / F.lit(chunk_hits)).cast("long")
+    weighted = weighted.withColumn("chunk", F.coalesce(chunk, F.lit(_NULL_CHUNK)))
     order = hit_order_columns() + [F.col(e).asc_nulls_first() for e in extra]
     w = Window.partitionBy("session_id", "chunk").orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -98,30 +81,33 @@ def session_steps(
     local = weighted.withColumns(
         {
             "local_before": F.coalesce(F.sum("weight").over(before), F.lit(0)),
-            "local_next": F.lead(F.struct(*[F.col(c) for c in carried])).over(w),
             "local_has_next": F.lead(F.lit(True)).over(w).isNotNull(),
+            # Plain columns: a struct of them would be shuffled beside them.
+            **{f"local_next_{c}": F.lead(c).over(w) for c in carried},
         }
     )
-    first = F.min_by(F.struct(*[F.col(c) for c in carried]), _order_struct(extra))
-    chunks = local.groupBy("session_id", "chunk").agg(
-        F.sum("weight").alias("chunk_weight"), first.alias("chunk_first")
+    # The first row of each chunk stands for it. Only sessions of several chunks need stitching.
+    total = F.sum("weight").over(Window.partitionBy("session_id", "chunk"))
+    chunks = local.withColumn("chunk_weight", total).where("local_before = 0").select(
+        "session_id", "chunk", "chunk_weight", F.struct(*carried).alias("chunk_first")
     )
     cw = Window.partitionBy("session_id").orderBy("chunk")
     chunks = chunks.select(
         "session_id",
         "chunk",
-        F.coalesce(F.sum("chunk_weight").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(
-            "chunk_before"
-        ),
+        F.sum("chunk_weight").over(cw.rowsBetween(Window.unboundedPreceding, -1)).alias("chunk_before"),
         F.lead("chunk_first").over(cw).alias("succ_first"),
-        F.lead(F.lit(True)).over(cw).isNotNull().alias("succ_exists"),
-    )
-    out = local.join(chunks, ["session_id", "chunk"])
-    nxt = F.when(F.col("local_has_next"), F.col("local_next")).otherwise(F.col("succ_first"))
+        F.lead(F.lit(True)).over(cw).alias("succ_exists"),
+    ).where("chunk_before IS NOT NULL OR succ_exists")
+    out = local.join(chunks, ["session_id", "chunk"], "left")
+
+    def nxt(c: str) -> Column:
+        return F.when(F.col("local_has_next"), F.col(f"local_next_{c}")).otherwise(F.col("succ_first").getField(c))
+
     cols = [F.col(k) for k in keys] + [
         F.col("weight"),
-        (F.col("chunk_before") + F.col("local_before") + F.lit(1)).cast("long").alias("start"),
-        (F.col("local_has_next") | F.col("succ_exists")).alias("has_next"),
+        (F.coalesce("chunk_before", F.lit(0)) + F.col("local_before") + F.lit(1)).cast("long").alias("start"),
+        (F.col("local_has_next") | F.col("succ_exists").isNotNull()).alias("has_next"),
     ]
-    cols += [nxt.getField(c).alias(f"next_{c}" if c != "pagePath_clean" else "next_page") for c in carried]
+    cols += [nxt(c).alias(f"next_{c}" if c != "pagePath_clean" else "next_page") for c in carried]
     return out.select(*cols)
