@@ -10,6 +10,7 @@ import pytest
 
 from tests.helpers import norm, rows_of, same_rows
 from trailmark.operators import markov
+from trailmark.operators.pages import time_on_page
 from trailmark.plans import export, reports
 
 
@@ -52,3 +53,10 @@ def test_page_named_like_an_outcome(spark):
     sessions = spark.createDataFrame([("1_1", False), ("2_2", True)], "session_id string, converted boolean")
     chances = dict(rows_of(markov.page_conversion_probability(markov.absorbing_transitions(hits, sessions))))
     assert chances == {"conversion": 0.5, "/b": 0.5}
+
+
+def test_time_on_page_counts_only_exact_copies_once(spark):
+    # Made up: the first two hits are copies, the third differs in which of two texts is missing.
+    rows = [("s", 1, "/a", 0.0, "x", None), ("s", 1, "/a", 0.0, "x", None), ("s", 1, "/a", 0.0, None, "x"), ("s", 2, "/b", 6.0, None, None)]
+    hits = spark.createDataFrame(rows, "session_id string, hitNumber long, pagePath_clean string, hit_time_seconds double, t string, u string")
+    assert [tuple(r) for r in time_on_page(hits).collect()] == [("/a", 2, 3.0, 3.0)]

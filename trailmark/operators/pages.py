@@ -181,6 +181,22 @@ def loop_pages(hits: DataFrame) -> DataFrame:
     )
 
 
+# What places a hit among those of its session.
+STEP_COLUMNS = ("session_id", "hitNumber", "pagePath_clean", "hit_time_seconds")
+
+
+def _without_copies(hits: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """`columns` of the hits, exact copies once.
+
+    The other columns, long texts among them, are compared by 128 bits of hashes
+    and by which of them are missing, and only between hits that agree in `columns`.
+    """
+    others = [F.col(f"`{c}`") for c in hits.columns if c not in columns]
+    missing = F.concat(F.lit(""), *[F.when(c.isNull(), "1").otherwise("0") for c in others])
+    digests = [F.xxhash64(F.lit(seed), missing, *others).alias(f"_digest{seed}") for seed in (1, 2)]
+    return hits.select(*columns, *digests).dropDuplicates().select(*columns)
+
+
 def time_on_page(hits: DataFrame) -> DataFrame:
     """Seconds on each page up to the session's next hit (exact copies once).
 
@@ -188,7 +204,7 @@ def time_on_page(hits: DataFrame) -> DataFrame:
     a run of identical keys contributes its zero dwells without expanding it;
     the median is an exact weighted quantile from a distributed sort.
     """
-    steps = session_steps(hits.dropDuplicates(), extra=("hit_time_seconds",))
+    steps = session_steps(_without_copies(hits, STEP_COLUMNS), extra=("hit_time_seconds",))
     steps = steps.where(F.col("pagePath_clean").isNotNull())
     copies = F.struct(F.lit(0.0).alias("dwell"), (F.col("weight") - 1).alias("n"))
     last = F.struct(
