@@ -18,7 +18,9 @@ from tests.helpers import rows_of, same_rows
 from trailmark.functions.ordering import hit_order_columns
 from trailmark.operators import hits as hit_ops, journeys
 from trailmark.operators.sequence import session_steps, with_position
+from trailmark.plans import models, reports
 from trailmark.plans.reports import load_hits
+from trailmark.session import stage
 
 
 @pytest.fixture(scope="module")
@@ -87,3 +89,18 @@ def test_hot_run_is_expanded_in_blocks(spark):
     want = [("s", 1, "/a", "/hot")] + [("s", i, "/hot", "/hot") for i in range(2, 1001)]
     want += [("s", 1001, "/hot", "/b"), ("t", 1, "/a", None)]
     assert same_rows(got, want)
+
+
+@pytest.mark.parametrize("job, table", [("report_previews", "preview-sessions"), ("session_clustering", "segment-features")])
+def test_sessions_are_built_once(spark, data_root, job, table):
+    """What a job reads several times comes from a written table."""
+    result = getattr(models if job == "session_clustering" else reports, job)(spark, os.path.join(data_root, "sf0.001"))
+    assert any(table in f for f in result.inputFiles())
+
+
+def test_hits_are_shuffled_once_for_their_steps(spark, hits, scratch_dir):
+    """Also where hits come from a file, whose session ids could be missing."""
+    steps = session_steps(stage(hits, os.path.join(scratch_dir, "hits")))
+    steps.collect()
+    plan = steps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("FileScan") == 1

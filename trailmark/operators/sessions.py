@@ -63,16 +63,51 @@ def session_flags(sessions: DataFrame) -> DataFrame:
 
 
 def session_metrics(hits: DataFrame) -> DataFrame:
-    """One row per session from cleaned hits: measures, flags and depth group.
+    """One row per session from cleaned hits: measures, flags and depth group."""
+    return sessions_with_entry(hits).select(*SESSION_METRIC_COLUMNS)
 
-    A single `groupBy('session_id')` with one exchange; every aggregate
-    combines map-side, so a session with a huge number of hits is reduced
-    before the shuffle. `unique_pages` is a distinct count, which Spark
-    pre-aggregates per (session, page) under the same exchange, so no task
-    holds a session's pages in memory.
+
+def sessions_with_entry(hits: DataFrame) -> DataFrame:
+    """`session_metrics` with `entry_page`, the first page of a session that is not missing.
+
+    Hits are rolled up by session and page first and then by session, so no task
+    holds a session's pages to count the different ones, and a session with a
+    huge number of hits is reduced before each shuffle. The result equals
+    `session_measures` by session; its order keys leave out the page where
+    all hits of a row share it.
     """
-    measures = hits.groupBy("session_id").agg(*session_measures())
-    return session_flags(measures).select(*SESSION_METRIC_COLUMNS)
+    at = [F.col("hitNumber").isNull().alias("o1"), F.coalesce("hitNumber", F.lit(0)).alias("o2")]
+    new = F.col("is_new_visitor")
+    firsts = {
+        "device": F.when(F.col("device_category").isNotNull(), F.struct(*at, F.col("device_category").alias("v"))),
+        "channel": F.when(F.col("channel_group").isNotNull(), F.struct(*at, F.col("channel_group").alias("v"))),
+        "new_user": F.struct(*at, new.isNotNull().alias("known"), new.alias("v")),
+    }
+    page = F.col("pagePath_clean")
+    by_page = hits.groupBy("session_id", "pagePath_clean").agg(
+        F.count("pagePath_clean").alias("views"),
+        F.count_if("isExit").alias("exits"),
+        F.max("transactions").alias("transactions"),
+        F.max("hit_time_seconds").alias("session_duration"),
+        *[F.min(first).alias(name) for name, first in firsts.items()],
+        F.min(F.struct(*at)).alias("entry"),
+    )
+
+    def first(name: str) -> Column:
+        c = F.col(name)
+        key = F.struct(c["o1"].alias("o1"), c["o2"].alias("o2"), page.isNotNull().alias("o3"), F.coalesce(page, F.lit("")).alias("o4"), c.alias("c"))
+        return F.min(F.when(c.isNotNull(), key))["c"]["v"].alias(name)
+
+    measures = by_page.groupBy("session_id").agg(
+        F.sum("views").alias("pages_viewed"),
+        F.count("pagePath_clean").alias("unique_pages"),
+        F.sum("exits").alias("exit_count"),
+        F.max("transactions").alias("transactions"),
+        F.max("session_duration").alias("session_duration"),
+        *[first(name) for name in firsts],
+        F.min(F.when(page.isNotNull(), F.struct("entry", page.alias("page"))))["page"].alias("entry_page"),
+    )
+    return session_flags(measures).select(*SESSION_METRIC_COLUMNS, "entry_page")
 
 
 def overall_rates(sessions: DataFrame) -> DataFrame:
@@ -129,6 +164,11 @@ def session_summary(sessions: DataFrame, exact: bool = True) -> DataFrame:
     return describe_columns(sessions, ["pages_viewed", "session_duration"], exact=exact)
 
 
+def _pages(keys: str) -> Column:
+    """The pages of an array of order keys."""
+    return F.transform(keys, lambda k: F.when(k["o3"], k["o4"]))
+
+
 def session_paths(hits: DataFrame) -> DataFrame:
     """Each session's cleaned pages in hit order, nulls and repeats kept, with its hit count.
 
@@ -136,11 +176,10 @@ def session_paths(hits: DataFrame) -> DataFrame:
     row; `collect_list` still combines map-side. `path_length` is a plain
     count so consumers that only need the length prune the array away.
     """
-    item = F.struct(hit_order_key().alias("k"), F.col("pagePath_clean").alias("p"))
     agg = hits.groupBy("session_id").agg(
-        F.array_sort(F.collect_list(item)).alias("items"), F.count(F.lit(1)).alias("path_length")
+        F.array_sort(F.collect_list(hit_order_key())).alias("items"), F.count(F.lit(1)).alias("path_length")
     )
-    return agg.select("session_id", F.transform("items", lambda x: x["p"]).alias("page_paths"), "path_length")
+    return agg.select("session_id", _pages("items").alias("page_paths"), "path_length")
 
 
 SESSION_ANALYSIS_COLUMNS = (
@@ -155,13 +194,12 @@ def session_analysis(hits: DataFrame) -> DataFrame:
     Paths and measures come from the same `groupBy('session_id')`, so the
     join of the two tables is designed away.
     """
-    item = F.struct(hit_order_key().alias("k"), F.col("pagePath_clean").alias("p"))
     agg = hits.groupBy("session_id").agg(
-        F.array_sort(F.collect_list(item)).alias("items"),
+        F.array_sort(F.collect_list(hit_order_key())).alias("items"),
         F.count(F.lit(1)).alias("path_length"),
         *session_measures(),
     )
-    agg = session_flags(agg).withColumn("page_paths", F.transform("items", lambda x: x["p"]))
+    agg = session_flags(agg).withColumn("page_paths", _pages("items"))
     return agg.select(*SESSION_ANALYSIS_COLUMNS)
 
 
