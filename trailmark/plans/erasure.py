@@ -18,7 +18,7 @@ def store(spark: SparkSession, path: str, rows: DataFrame) -> StoredTable:
     period = visit_period(F.col("visitId")) if "visitId" in rows.columns else session_period()
     rows = rows.withColumn("part", period)
     table = StoredTable(spark, path, schema)
-    table.replace(sorted({*stored_parts(rows), *stored_parts(table.rows())}), rows)
+    table.replace_all(rows)
     return table
 
 

@@ -77,6 +77,18 @@ class StoredTable:
         table = table.where("filler IS NULL").select(*self.empty.columns)
         return table if parts is None else table.where(F.col("part").isin(parts))
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table; they are computed once.
+
+        There is nothing to keep while a new table is written, so its rows go
+        straight to their place.
+        """
+        parts = stored_parts(self.rows())
+        if parts:
+            self.replace(sorted({*parts, *stored_parts(rows)}), rows)
+        else:
+            self._put_in_place(rows.select(*self.empty.columns))
+
     def replace(self, parts: list[int], rows: DataFrame) -> None:
         """Make `rows` the whole content of the partitions in `parts`; all others keep their files.
 
